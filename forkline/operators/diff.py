@@ -21,6 +21,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from forkline.functions import releases as R
 from forkline.operators.snapshots import consecutive_pairs, version_gate
@@ -244,6 +245,13 @@ DIFF_COLUMNS = ["catalog_id", "snapshot_id", "old_snapshot_id", "plugin_pos", "f
                 "kind", "commit_hash", "latest_release_id", "recent_release_ids"]
 
 
+DIFF_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in DIFF_COLUMNS[:3]]
+    + [T.StructField("plugin_pos", T.IntegerType()), T.StructField("fork_pos", T.IntegerType())]
+    + [T.StructField(c, T.StringType()) for c in DIFF_COLUMNS[5:10]]
+    + [T.StructField("recent_release_ids", T.ArrayType(T.StringType()))])
+
+
 def as_diff_rows(reported: DataFrame) -> DataFrame:
     """Public diff columns from :func:`diff_pairs` output."""
     return reported.select(

@@ -18,6 +18,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from forkline.functions import releases as R
 from forkline.functions import text as X
@@ -109,6 +110,15 @@ def select_fork(plugins: DataFrame, forks: DataFrame, use_endorsed: bool = True)
     return d.select(*PLUGIN_KEY, "pick.fork_pos", "pick.author", "endorsed")
 
 
+CATALOG_SCHEMA = T.StructType([
+    T.StructField("catalog_id", T.StringType()), T.StructField("snapshot_id", T.StringType()),
+    T.StructField("plugin_pos", T.IntegerType()), T.StructField("name", T.StringType()),
+    T.StructField("original_author", T.StringType()), T.StructField("description", T.StringType()),
+    T.StructField("fork_pos", T.IntegerType()), T.StructField("fork_author", T.StringType()),
+    T.StructField("commit_message", T.StringType()), T.StructField("commit_date", T.TimestampType()),
+    T.StructField("release_title", T.StringType()), T.StructField("release_date", T.TimestampType()),
+])
+
 CATALOG_COLUMNS = ["catalog_id", "snapshot_id", "plugin_pos", "name", "original_author", "description",
                    "fork_pos", "fork_author", "commit_message", "commit_date", "release_title",
                    "release_date"]

@@ -1,4 +1,86 @@
-"""placeholder"""
+"""Streaming catalog view.
 
-def stream_catalog(spark, root):
-    raise NotImplementedError
+As snapshot headers arrive, each catalog's view follows its newest snapshot
+(greatest ``updated``, then greatest id, whatever the model version).  A late
+arrival never replaces a newer snapshot.  When a batch changes a catalog's
+newest snapshot, that catalog's view partition is recomputed and
+overwritten; other catalogs are untouched.
+
+State is the log of current picks per catalog, one partition per
+micro-batch; each batch reads only earlier batches' log and overwrites its
+own outputs, so replaying a batch gives the same view.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+from forkline.operators import views as V
+from forkline.operators.snapshots import only_snapshots
+from forkline.session import job_folder
+from forkline.sources.tables import Tables
+from forkline.streaming.source import batch_log, header_stream, write_batch
+
+
+def newest_picks(batch: DataFrame, prior: DataFrame | None) -> DataFrame:
+    """Per catalog touched by the batch, the newest snapshot among the batch
+    and the previous pick, and whether it differs from the previous pick."""
+    newest = F.max_by(F.struct("snapshot_id", "updated"), F.struct("updated", "snapshot_id"))
+    arriving = batch.select("catalog_id", "snapshot_id", "updated")
+    if prior is None:
+        cands = arriving
+        previous = None
+    else:
+        previous = (prior.groupBy("catalog_id").agg(newest.alias("s"))
+                    .select("catalog_id", F.col("s.snapshot_id").alias("previous_id"), F.col("s.updated")))
+        touched = arriving.select("catalog_id").distinct()
+        cands = arriving.unionByName(previous.join(touched, "catalog_id", "left_semi")
+                                     .select("catalog_id", F.col("previous_id").alias("snapshot_id"), "updated"))
+    picks = cands.groupBy("catalog_id").agg(newest.alias("s")).select("catalog_id", "s.snapshot_id", "s.updated")
+    if previous is None:
+        return picks.withColumn("changed", F.lit(True))
+    return (picks.join(previous.select("catalog_id", "previous_id"), "catalog_id", "left")
+            .withColumn("changed", F.col("previous_id").isNull() | (F.col("previous_id") != F.col("snapshot_id")))
+            .drop("previous_id"))
+
+
+def process_batch(batch: DataFrame, batch_id: int, plugins: DataFrame, forks: DataFrame, out: str,
+                  use_endorsed: bool = True) -> None:
+    spark = batch.sparkSession
+    prior = batch_log(spark, f"{out}/picks", batch_id)
+    picks = newest_picks(batch, prior).checkpoint(eager=True)
+    changed = picks.where("changed").select("catalog_id", "snapshot_id", "updated")
+    view = V.catalog_rows(only_snapshots(plugins, changed), only_snapshots(forks, changed), use_endorsed)
+    (view.select(*V.CATALOG_COLUMNS).repartition("catalog_id").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("catalog_id").parquet(f"{out}/view"))
+    write_batch(changed, f"{out}/picks", batch_id)
+
+
+def start(spark: SparkSession, source: str, plugins: DataFrame, forks: DataFrame, out: str, checkpoint: str,
+          file_glob: str = "snapshots.parquet", available_now: bool = True,
+          max_files_per_trigger: int | None = None):
+    stream = header_stream(spark, source, file_glob, max_files_per_trigger)
+    writer = (stream.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda df, b: process_batch(df, b, plugins, forks, out)))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def read_view(spark: SparkSession, out: str) -> DataFrame:
+    try:
+        view = spark.read.parquet(f"{out}/view")
+    except AnalysisException:
+        return spark.createDataFrame([], V.CATALOG_SCHEMA)
+    return view.select(*[F.col(f.name).cast(f.dataType) for f in V.CATALOG_SCHEMA.fields])
+
+
+def stream_catalog(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Run the stream over the landed snapshot headers until caught up and
+    return the current view of every catalog."""
+    folder = out or job_folder(spark, "stream_catalog")
+    t = Tables(spark, root)
+    q = start(spark, root, t.plugins, t.forks, folder, f"{folder}/_checkpoint")
+    q.awaitTermination()
+    return read_view(spark, folder)
