@@ -176,7 +176,7 @@ def unresolved_forks(manifest_plugins: DataFrame, manifest_repos: DataFrame, rep
     repos_failed = r.select(*REPO_KEY, "author", "name", F.col("failed_step").alias("reason"))
     no_list = manifest_plugins.where(~F.col("has_repo_list")).select(
         "catalog_id", "plugin_pos", F.lit(None).cast("int").alias("fork_pos"),
-        F.lit(None).cast("string").alias("author"), F.col("name"), F.lit(REASON_NO_LIST).alias("reason"))
+        F.col("original_author").alias("author"), F.col("name"), F.lit(REASON_NO_LIST).alias("reason"))
     return repos_failed.unionByName(no_list)
 
 

@@ -100,7 +100,7 @@ def write_build(spark: SparkSession, root: str, out: str, updated: dt.datetime =
         "snapshot_id", *B.REPO_KEY, "author", "name", F.col("failed_step").alias("reason"))
     no_list = t.manifest_plugins.where(~F.col("has_repo_list")).select(
         B.snapshot_id_for(F.col("catalog_id"), updated).alias("snapshot_id"), "catalog_id", "plugin_pos",
-        F.lit(None).cast("int").alias("fork_pos"), F.lit(None).cast("string").alias("author"), "name",
+        F.lit(None).cast("int").alias("fork_pos"), F.col("original_author").alias("author"), "name",
         F.lit(B.REASON_NO_LIST).alias("reason"))
     W.write_partitioned(failed.unionByName(no_list), f"{out}/unresolved")
 

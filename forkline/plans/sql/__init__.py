@@ -1,0 +1,16 @@
+"""DuckDB statements that state, independently of the Spark jobs, what
+several packaged jobs return.  Each reads the landed tables registered as
+views under their table names and is used to test the job of the same name.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def names() -> list[str]:
+    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
+
+
+def load(name: str) -> str:
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text()

@@ -1,0 +1,15 @@
+-- Owner, matched repository and branch of every manifest repository.
+WITH repo_pick AS (
+    SELECT r.repo_id, r.default_branch, k.owner_key, k.name_key
+    FROM (SELECT lower(owner) AS owner_key, lower(name) AS name_key, min(repo_id) AS repo_id
+          FROM repos GROUP BY lower(owner), lower(name)) k
+    JOIN repos r ON r.repo_id = k.repo_id
+),
+resolved AS (
+    SELECT m.*, coalesce(m.location, m.author) AS owner, rp.repo_id, rp.default_branch,
+           coalesce(m.branch, rp.default_branch) AS use_branch
+    FROM manifest_repos m
+    LEFT JOIN repo_pick rp
+      ON rp.owner_key = lower(coalesce(m.location, m.author)) AND rp.name_key = lower(m.name)
+)
+SELECT catalog_id, plugin_pos, fork_pos, owner, repo_id, use_branch AS branch FROM resolved
