@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from forkline.functions import releases as R
 from forkline.operators.snapshots import consecutive_pairs, version_gate
+from forkline.session import materialize
 
 MAX_AGE = dt.timedelta(days=30)
 
@@ -71,12 +72,16 @@ def rejected_pairs(snapshots: DataFrame, forks: DataFrame, pairs: DataFrame | No
 
 def accept_pairs(pairs: DataFrame, forks: DataFrame) -> DataFrame:
     """Of gated pairs (with ``passes``), those that pass and repeat no key.
-    Only the forks of the given pairs are scanned for repeated keys."""
-    pairs = pairs.where("passes")
-    dup = _duplicated_in(pairs, forks)
-    return (pairs.join(dup, "snapshot_id", "left_anti")
-            .join(dup.withColumnRenamed("snapshot_id", "old_snapshot_id"), "old_snapshot_id", "left_anti")
-            .select("catalog_id", "snapshot_id", "old_snapshot_id"))
+
+    Only the forks of the given pairs are scanned for repeated keys, in one
+    aggregation.  The result has one row per snapshot at most and is
+    materialised, because the diff joins it to both sides of the comparison.
+    """
+    pairs = materialize(pairs.where("passes").select("catalog_id", "snapshot_id", "old_snapshot_id"))
+    dup = materialize(_duplicated_in(pairs, forks))
+    return materialize(pairs.join(dup, "snapshot_id", "left_anti")
+                       .join(dup.withColumnRenamed("snapshot_id", "old_snapshot_id"), "old_snapshot_id", "left_anti")
+                       .select("catalog_id", "snapshot_id", "old_snapshot_id"))
 
 
 def comparable_pairs(snapshots: DataFrame, forks: DataFrame) -> DataFrame:

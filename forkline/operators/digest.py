@@ -160,12 +160,12 @@ def append_footer(reported: DataFrame) -> DataFrame:
                     F.col("card_count").alias("footer_index"), F.lit(FOOTER_COLOR).alias("footer_color"))
 
 
-def index_rows(ordered: DataFrame, reported: DataFrame) -> DataFrame:
+def index_rows(ordered: DataFrame) -> DataFrame:
     """Embeds of every non-empty digest numbered from 0: cards in digest
     order, then the footer; ``batch_no`` is the message each lands in."""
     cards = ordered.select("snapshot_id", F.col("rank").alias("embed_index"), "plugin_pos", "fork_pos",
                            F.lit(False).alias("is_footer"))
-    footers = card_counts(reported).select(
+    footers = card_counts(ordered).select(
         "snapshot_id", F.col("card_count").alias("embed_index"), F.lit(None).cast("int").alias("plugin_pos"),
         F.lit(None).cast("int").alias("fork_pos"), F.lit(True).alias("is_footer"))
     return cards.unionByName(footers).withColumn(
@@ -185,13 +185,17 @@ def batch_embeds(reported: DataFrame) -> DataFrame:
                     (F.col("batch_no") == F.col("n_batches") - 1).alias("has_footer"))
 
 
-def digest_messages(cards: DataFrame, reported: DataFrame, header: str = DEFAULT_HEADER,
+def digest_messages(cards: DataFrame, header: str = DEFAULT_HEADER,
                     footer: str = DEFAULT_FOOTER) -> DataFrame:
     """Message payloads: cards plus the footer, ten embeds per message, as
-    JSON ``{content, embeds}``; the header text only on message 0."""
+    JSON ``{content, embeds}``; the header text only on message 0.
+
+    ``cards`` come from :func:`change_digest`; the footer's index is the
+    card count of the digest, counted from the same (materialised) cards.
+    """
     footer_embed = F.struct(F.lit(None).alias("author"), F.lit(None).alias("fields"),
                             F.lit(footer).alias("title"), F.lit(FOOTER_COLOR).alias("color")).cast(EMBED)
-    footers = card_counts(reported).select("catalog_id", "snapshot_id", F.col("card_count").alias("embed_index"),
+    footers = card_counts(cards).select("catalog_id", "snapshot_id", F.col("card_count").alias("embed_index"),
                                            footer_embed.alias("embed"))
     embeds = cards.select("catalog_id", "snapshot_id", F.col("rank").alias("embed_index"),
                           F.col("card").alias("embed")).unionByName(footers)

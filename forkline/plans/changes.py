@@ -133,8 +133,8 @@ def order_digest(spark: SparkSession, root: str, now: dt.datetime = AS_OF,
 
 def index_rows(spark: SparkSession, root: str, now: dt.datetime = AS_OF,
                max_age: dt.timedelta = MAX_AGE) -> DataFrame:
-    ordered, reported = _ordered(spark, root, now, max_age)
-    return G.index_rows(ordered, reported)
+    ordered, _ = _ordered(spark, root, now, max_age)
+    return G.index_rows(ordered)
 
 
 def append_footer(spark: SparkSession, root: str, now: dt.datetime = AS_OF,
@@ -157,8 +157,8 @@ def change_digest(spark: SparkSession, root: str, now: dt.datetime = AS_OF,
 
 def digest_messages(spark: SparkSession, root: str, now: dt.datetime = AS_OF,
                     max_age: dt.timedelta = MAX_AGE) -> DataFrame:
-    ordered, reported = _ordered(spark, root, now, max_age)
-    return G.digest_messages(G.change_digest(ordered), reported)
+    ordered, _ = _ordered(spark, root, now, max_age)
+    return G.digest_messages(G.change_digest(ordered))
 
 
 def write_outbox(spark: SparkSession, root: str, out: str | None = None, now: dt.datetime = AS_OF,

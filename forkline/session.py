@@ -84,3 +84,11 @@ def job_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A folder for one run of ``job`` under the shared checkpoint root."""
     root = checkpoint_root(spark)
     return os.path.join(root, "forkline", job, run_id or uuid.uuid4().hex)
+
+
+def materialize(df):
+    """Cut the lineage of a small control table (pairs, picks, counts) with a
+    reliable checkpoint, so plans that use it several times read it once and
+    a lost executor does not recompute it."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
