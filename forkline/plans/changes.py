@@ -75,6 +75,8 @@ def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rejected_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Version-gated pairs the diff skips because a side repeats a fork key,
+    so a silent gap in the digests can be traced to its snapshots."""
     t = Tables(spark, root)
     return D.rejected_pairs(t.snapshots, t.forks)
 
