@@ -151,3 +151,28 @@ def test_parsed_snapshot_tables_keep_plugins_without_forks(spark):
     assert [r.fork_pos for r in f] == [0, 1]
     assert [x.id for x in f[0].releases] == ["v2", "v1"]
     assert f[1].commit is None and f[1].releases == []
+
+
+# A made-up manifest: a plugin with repositories, one with an empty list and
+# one whose list is null.
+MANIFEST = json.dumps({"Plugins": [
+    {"Name": "Zoom", "OriginalAuthor": "ann", "Description": "d", "EndorsedAuthor": "Bo",
+     "Repositories": [{"Author": "bo", "Name": "Zoom", "Branch": None, "Location": None},
+                      {"Author": "cy", "Name": "Zoom2", "Branch": "dev", "Location": "org", "Stars": 3}]},
+    {"Name": "Empty", "OriginalAuthor": "dee", "Repositories": []},
+    {"Name": "NoList", "OriginalAuthor": "dee", "Repositories": None}]})
+
+
+def test_manifest_documents_keep_order_and_null_lists_apart(spark):
+    from forkline.operators import build as B
+
+    docs = spark.createDataFrame([("manifests/alpha.json", MANIFEST), ("manifests/broken.json", MANIFEST[:40])],
+                                 "path string, body string")
+    plugins, repos = S.read_manifest_documents(docs)
+    assert sorted((r.catalog_id, r.plugin_pos, r.name, r.has_repo_list) for r in plugins.collect()) == [
+        ("alpha", 0, "Zoom", True), ("alpha", 1, "Empty", True), ("alpha", 2, "NoList", False)]
+    assert sorted((r.plugin_pos, r.fork_pos, r.author, r.name, r.branch, r.location) for r in repos.collect()) == [
+        (0, 0, "bo", "Zoom", None, None), (0, 1, "cy", "Zoom2", "dev", "org")]
+    nested = {r.plugin_pos: r.repositories for r in B.read_manifest(plugins, repos).collect()}
+    assert [x.author for x in nested[0]] == ["bo", "cy"]
+    assert nested[1] == [] and nested[2] is None
