@@ -90,7 +90,7 @@ def write_build(spark: SparkSession, root: str, out: str, updated: dt.datetime =
     t = Tables(spark, root)
     resolution = B.resolve_manifest(t.manifest_repos, t.repos, t.branches, t.commits, t.releases, page_size)
     resolution = resolution.withColumn("snapshot_id", B.snapshot_id_for(F.col("catalog_id"), updated))
-    W.write_partitioned(resolution, f"{out}/resolution")
+    W.write_partitioned(resolution, f"{out}/resolution", cluster=["plugin_pos", "fork_pos"])
     stage = spark.read.parquet(f"{out}/resolution")
     built = _listed(t.manifest_plugins, stage.where(F.col("failed_step").isNull())).select(
         *B.REPO_KEY, "author", F.col("owner").alias("location"), "name", "commit", "releases")
@@ -102,7 +102,7 @@ def write_build(spark: SparkSession, root: str, out: str, updated: dt.datetime =
         B.snapshot_id_for(F.col("catalog_id"), updated).alias("snapshot_id"), "catalog_id", "plugin_pos",
         F.lit(None).cast("int").alias("fork_pos"), F.col("original_author").alias("author"), "name",
         F.lit(B.REASON_NO_LIST).alias("reason"))
-    W.write_partitioned(failed.unionByName(no_list), f"{out}/unresolved")
+    W.write_partitioned(failed.unionByName(no_list), f"{out}/unresolved", cluster=["plugin_pos", "fork_pos"])
 
 
 def build_snapshot(spark: SparkSession, root: str, out: str | None = None, updated: dt.datetime = AS_OF,

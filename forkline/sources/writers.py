@@ -8,6 +8,8 @@ upstream merges insert only keys the clean table lacks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -18,19 +20,32 @@ from forkline.session import prepare
 DOC_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str = "snapshot_id") -> None:
+def write_partitioned(df: DataFrame, path: str, partition_col: str = "snapshot_id",
+                      cluster: Sequence[str] = ()) -> None:
     """Write ``df`` partitioned by ``partition_col``, replacing only the
-    partitions present in ``df``."""
+    partitions present in ``df``.
+
+    With ``cluster`` columns the rows are range-partitioned on
+    ``(partition_col, *cluster)``: each write task covers a narrow slice of
+    one or a few partitions (few files per partition), and a partition
+    holding a large share of the rows is split over many tasks instead of
+    being written by one.  Without them, rows are hashed on
+    ``partition_col``, which suits tables with few rows per partition.
+    """
     prepare(df.sparkSession)
-    (df.repartition(partition_col).write.mode("overwrite")
+    if cluster:
+        laid_out = df.repartitionByRange(partition_col, *cluster)
+    else:
+        laid_out = df.repartition(partition_col)
+    (laid_out.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
 
 
 def write_snapshot_tables(headers: DataFrame, plugins: DataFrame, forks: DataFrame, root: str) -> None:
     """Store a snapshot as three tables partitioned by snapshot_id."""
     write_partitioned(headers, f"{root}/snapshots")
-    write_partitioned(plugins, f"{root}/plugins")
-    write_partitioned(forks, f"{root}/forks")
+    write_partitioned(plugins, f"{root}/plugins", cluster=["plugin_pos"])
+    write_partitioned(forks, f"{root}/forks", cluster=["plugin_pos", "fork_pos"])
 
 
 def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -91,7 +106,8 @@ def write_documents(documents: DataFrame, folder: str) -> None:
 def write_outbox(messages: DataFrame, path: str) -> None:
     """Store message payloads keyed by (snapshot_id, batch_no); a rerun
     replaces the partitions of the snapshots it writes."""
-    write_partitioned(messages.select("catalog_id", "snapshot_id", "batch_no", "payload"), path)
+    write_partitioned(messages.select("catalog_id", "snapshot_id", "batch_no", "payload"), path,
+                      cluster=["batch_no"])
 
 
 def _existing(spark: SparkSession, path: str, schema) -> DataFrame | None:

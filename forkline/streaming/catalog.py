@@ -20,6 +20,7 @@ from pyspark.sql.utils import AnalysisException
 from forkline.operators import views as V
 from forkline.operators.snapshots import only_snapshots
 from forkline.session import job_folder
+from forkline.sources.writers import write_partitioned
 from forkline.sources.tables import Tables
 from forkline.streaming.source import batch_log, header_stream, write_batch
 
@@ -53,8 +54,7 @@ def process_batch(batch: DataFrame, batch_id: int, plugins: DataFrame, forks: Da
     picks = newest_picks(batch, prior).checkpoint(eager=True)
     changed = picks.where("changed").select("catalog_id", "snapshot_id", "updated")
     view = V.catalog_rows(only_snapshots(plugins, changed), only_snapshots(forks, changed), use_endorsed)
-    (view.select(*V.CATALOG_COLUMNS).repartition("catalog_id").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("catalog_id").parquet(f"{out}/view"))
+    write_partitioned(view.select(*V.CATALOG_COLUMNS), f"{out}/view", "catalog_id", cluster=["plugin_pos"])
     write_batch(changed, f"{out}/picks", batch_id)
 
 
