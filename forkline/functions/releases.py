@@ -17,9 +17,10 @@ def latest_release_pos(releases) -> Column:
     """Zero-based position of the release with the greatest date.
 
     Ties go to the earlier element; a null date counts as oldest.  Null for an
-    empty or null list.
+    empty or null list.  Only the ``date`` field is read, so a scan feeding
+    this expression can skip the other release fields.
     """
-    ranked = F.transform(_col(releases), lambda r, i: F.struct(r["date"].alias("d"), (-i).alias("p")))
+    ranked = F.transform(_col(releases)["date"], lambda d, i: F.struct(d.alias("d"), (-i).alias("p")))
     return -(F.array_max(ranked)["p"])
 
 
@@ -28,6 +29,18 @@ def latest_release(releases) -> Column:
     return F.get(_col(releases), latest_release_pos(releases))
 
 
+def latest_release_field(releases, field: str) -> Column:
+    """One field of the latest release.  Reading fields one by one, rather
+    than the whole element, lets Parquet scans prune the rest (long
+    descriptions, file lists)."""
+    return F.get(_col(releases)[field], latest_release_pos(releases))
+
+
+def release_count(releases) -> Column:
+    """Number of releases, read from the id field alone (-1 for a null list)."""
+    return F.size(_col(releases)["id"])
+
+
 def first_per_id(releases) -> Column:
     """Keep only the first element for each id (null ids compare equal)."""
     arr = _col(releases)

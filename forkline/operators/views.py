@@ -29,33 +29,26 @@ PLUGIN_KEY = ["snapshot_id", "plugin_pos"]
 FORK_KEY = ["snapshot_id", "plugin_pos", "fork_pos"]
 
 
-def with_latest_release(forks: DataFrame, prefix: str = "latest") -> DataFrame:
-    """Add ``<prefix>_pos`` and ``<prefix>`` (the release element) per fork."""
-    pos = R.latest_release_pos("releases")
-    return (forks.withColumn(f"{prefix}_pos", pos)
-            .withColumn(prefix, F.get(F.col("releases"), F.col(f"{prefix}_pos"))))
-
-
 def latest_release(forks: DataFrame) -> DataFrame:
     """Per fork, the release with the greatest date (earlier element on ties,
     null dates oldest); all release columns null for an empty list."""
-    f = with_latest_release(forks)
-    return f.select(*FORK_KEY,
-                    F.col("latest_pos").cast("int").alias("release_pos"),
-                    F.col("latest.id").alias("release_id"),
-                    F.col("latest.title").alias("release_title"),
-                    F.col("latest.date").alias("release_date"))
+    return forks.select(*FORK_KEY,
+                        R.latest_release_pos("releases").cast("int").alias("release_pos"),
+                        R.latest_release_field("releases", "id").alias("release_id"),
+                        R.latest_release_field("releases", "title").alias("release_title"),
+                        R.latest_release_field("releases", "date").alias("release_date"))
 
 
 def _fork_summary(forks: DataFrame) -> DataFrame:
-    f = with_latest_release(forks)
-    return f.select(*FORK_KEY, "author", "location", "name",
-                    F.col("commit.message").alias("commit_message"),
-                    F.col("commit.date").alias("commit_date"),
-                    F.col("latest.id").alias("release_id"),
-                    F.col("latest.title").alias("release_title"),
-                    F.col("latest.date").alias("release_date"),
-                    (F.size("releases") > 0).alias("has_releases"))
+    # Fields are extracted one by one so the scan reads only the commit
+    # message and date and the release ids, titles and dates.
+    return forks.select(*FORK_KEY, "author", "location", "name",
+                        F.col("commit.message").alias("commit_message"),
+                        F.col("commit.date").alias("commit_date"),
+                        R.latest_release_field("releases", "id").alias("release_id"),
+                        R.latest_release_field("releases", "title").alias("release_title"),
+                        R.latest_release_field("releases", "date").alias("release_date"),
+                        (R.release_count("releases") > 0).alias("has_releases"))
 
 
 _PICK_FIELDS = ["fork_pos", "author", "location", "name", "commit_message", "commit_date",
@@ -276,7 +269,7 @@ def select_columns(view: DataFrame, mask: int, keys: Sequence[str] = ("catalog_i
 
 
 def has_releases(forks: DataFrame) -> DataFrame:
-    n = F.size("releases")
+    n = R.release_count("releases")
     return forks.select(*FORK_KEY, n.cast("int").alias("release_count"), (n > 0).alias("has_releases"))
 
 
@@ -330,12 +323,19 @@ def flatten_forks(plugins: DataFrame, forks: DataFrame) -> DataFrame:
     return forks.join(p, PLUGIN_KEY, "inner").select(
         *FORK_KEY, "plugin_name", "endorsed_author", "author", "location", "name",
         F.col("commit.hash").alias("commit_hash"), F.col("commit.date").alias("commit_date"),
-        F.size("releases").cast("int").alias("release_count"))
+        R.release_count("releases").cast("int").alias("release_count"))
+
+
+def _release_fields(*fields: str) -> Column:
+    """The release list narrowed to ``fields`` (element by element), so the
+    scan skips the others, such as long descriptions."""
+    return F.arrays_zip(*[F.col("releases")[f].alias(f) for f in fields])
 
 
 def flatten_releases(forks: DataFrame) -> DataFrame:
     """One row per release element, with its zero-based list position."""
-    rel = forks.select(*FORK_KEY, F.posexplode("releases").alias("release_pos", "r"))
+    rel = forks.select(*FORK_KEY, F.posexplode(_release_fields("id", "title", "date", "files"))
+                       .alias("release_pos", "r"))
     return rel.select(*FORK_KEY, F.col("release_pos").cast("int"), F.col("r.id").alias("id"),
                       F.col("r.title").alias("title"), F.col("r.date").alias("date"),
                       F.size(F.coalesce(F.col("r.files"), F.array())).cast("int").alias("file_count"))
@@ -345,10 +345,12 @@ def recent_release_feed(snapshots: DataFrame, plugins: DataFrame, forks: DataFra
                         now: dt.datetime, max_age: dt.timedelta = dt.timedelta(days=30)) -> DataFrame:
     """Releases in each catalog's newest snapshot dated after ``now - max_age``."""
     latest = latest_snapshots(snapshots)
-    f = only_snapshots(forks, latest)
+    narrow = forks.select("snapshot_id", "catalog_id", "plugin_pos", "fork_pos", "author", "name",
+                          _release_fields("id", "date").alias("rels"))
+    f = only_snapshots(narrow, latest)
     cutoff = R._micros(now) - int(max_age / dt.timedelta(microseconds=1))
     rel = (f.select("snapshot_id", "catalog_id", "plugin_pos", "fork_pos", "author", "name",
-                    F.posexplode("releases").alias("release_pos", "r"))
+                    F.posexplode("rels").alias("release_pos", "r"))
            .where(F.unix_micros(F.col("r.date")) > F.lit(cutoff)))
     p = only_snapshots(plugins, latest).select(*PLUGIN_KEY, F.col("name").alias("plugin_name"))
     return rel.join(p, PLUGIN_KEY, "left").select(
