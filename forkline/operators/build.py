@@ -193,6 +193,40 @@ def nest_snapshot(manifest_plugins: DataFrame, forks: DataFrame) -> DataFrame:
                     F.transform(f, lambda x: x["author"]).cast("array<string>").alias("fork_authors"))
 
 
+def build_coverage(manifest_plugins: DataFrame, manifest_repos: DataFrame, repos: DataFrame,
+                   branches: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per catalog: listed repositories, how many resolve, how many fail at
+    each step, and plugins left without a list or without any built fork.
+
+    Every count is a map-side combined aggregation keyed by catalog, so a
+    catalog holding most of the rows is summed in parallel before the
+    shuffle.
+    """
+    r = resolve_manifest(manifest_repos, repos, branches, commits)
+
+    def failed(step):
+        return F.sum((F.col("failed_step") == step).cast("long")).alias(f"failed_{step}")
+
+    repo_counts = r.groupBy("catalog_id").agg(
+        F.count(F.lit(1)).alias("listed_repositories"),
+        F.sum(F.col("failed_step").isNull().cast("long")).alias("resolved"),
+        failed(REASON_REPOSITORY), failed(REASON_BRANCH), failed(REASON_COMMIT))
+    built = r.where(F.col("failed_step").isNull()).select("catalog_id", "plugin_pos").distinct()
+    plugin_flags = (manifest_plugins.select("catalog_id", "plugin_pos", "has_repo_list")
+                    .join(built.withColumn("__built", F.lit(True)), ["catalog_id", "plugin_pos"], "left"))
+    plugin_counts = plugin_flags.groupBy("catalog_id").agg(
+        F.count(F.lit(1)).alias("plugins"),
+        F.sum((~F.col("has_repo_list")).cast("long")).alias("plugins_without_list"),
+        F.sum((F.col("has_repo_list") & F.col("__built").isNull()).cast("long")).alias("plugins_without_forks"))
+    out = plugin_counts.join(repo_counts, "catalog_id", "left")
+    zero = F.lit(0).cast("long")
+    return out.select(
+        "catalog_id", "plugins", "plugins_without_list", "plugins_without_forks",
+        *[F.coalesce(F.col(c), zero).alias(c) for c in
+          ["listed_repositories", "resolved", f"failed_{REASON_REPOSITORY}", f"failed_{REASON_BRANCH}",
+           f"failed_{REASON_COMMIT}"]])
+
+
 def manifest_duplicate_forks(manifest_repos: DataFrame) -> DataFrame:
     """(author, name) keys listed more than once in a catalog's manifest."""
     return (manifest_repos.groupBy("catalog_id", "author", "name")

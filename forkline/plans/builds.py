@@ -63,6 +63,13 @@ def unresolved_forks(spark: SparkSession, root: str) -> DataFrame:
     return B.unresolved_forks(t.manifest_plugins, t.manifest_repos, t.repos, t.branches, t.commits)
 
 
+def build_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per catalog, how much of its manifest a build would resolve, and why the
+    rest fails: a running record of upstream data quality."""
+    t = Tables(spark, root)
+    return B.build_coverage(t.manifest_plugins, t.manifest_repos, t.repos, t.branches, t.commits)
+
+
 def manifest_duplicate_forks(spark: SparkSession, root: str) -> DataFrame:
     return B.manifest_duplicate_forks(Tables(spark, root).manifest_repos)
 
