@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -240,9 +240,42 @@ def diff_pairs(pairs: DataFrame, forks: DataFrame, now: dt.datetime,
                     recent_ids.alias("recent_release_ids")))
 
 
+# What to do with a snapshot pair in which a fork key repeats.
+ON_DUPLICATE = ("skip", "error", "first")
+
+
+def first_forks(forks: DataFrame) -> DataFrame:
+    """One fork per (snapshot, author, name): the lowest (plugin_pos, fork_pos).
+
+    Null key parts group together, as they match in the comparison.  A group
+    holds only the copies of one key inside one snapshot.
+    """
+    order = Window.partitionBy("snapshot_id", "author", "name").orderBy("plugin_pos", "fork_pos")
+    return forks.withColumn("__n", F.row_number().over(order)).where(F.col("__n") == 1).drop("__n")
+
+
+def _raise_on_repeated_keys(snapshots: DataFrame, forks: DataFrame) -> None:
+    sample = rejected_pairs(snapshots, forks).limit(5).collect()
+    if sample:
+        listed = ", ".join(f"{r.snapshot_id} ({'/'.join(r.sides_with_repeated_keys)})" for r in sample)
+        raise ValueError(f"fork keys repeat inside compared snapshots: {listed}")
+
+
 def reported_changes(snapshots: DataFrame, forks: DataFrame, now: dt.datetime,
-                     max_age: dt.timedelta = MAX_AGE) -> DataFrame:
-    """:func:`diff_pairs` over every comparable consecutive pair."""
+                     max_age: dt.timedelta = MAX_AGE, on_duplicate: str = "skip") -> DataFrame:
+    """:func:`diff_pairs` over every comparable consecutive pair.
+
+    ``on_duplicate`` decides about pairs in which an (author, name) key
+    repeats: ``"skip"`` leaves them out (see :func:`rejected_pairs`),
+    ``"error"`` raises before anything is compared, and ``"first"`` keeps
+    the first fork per key on both sides and compares the rest.
+    """
+    if on_duplicate not in ON_DUPLICATE:
+        raise ValueError(f"on_duplicate must be one of {ON_DUPLICATE}")
+    if on_duplicate == "error":
+        _raise_on_repeated_keys(snapshots, forks)
+    if on_duplicate == "first":
+        forks = first_forks(forks)
     return diff_pairs(comparable_pairs(snapshots, forks), forks, now, max_age)
 
 
@@ -267,7 +300,8 @@ def as_diff_rows(reported: DataFrame) -> DataFrame:
 
 
 def diff_snapshots(snapshots: DataFrame, forks: DataFrame, now: dt.datetime,
-                   max_age: dt.timedelta = MAX_AGE) -> DataFrame:
+                   max_age: dt.timedelta = MAX_AGE, on_duplicate: str = "skip") -> DataFrame:
     """New forks, changed head commits and recent new releases of every
-    comparable consecutive snapshot pair."""
-    return as_diff_rows(reported_changes(snapshots, forks, now, max_age))
+    comparable consecutive snapshot pair (see :func:`reported_changes` for
+    ``on_duplicate``)."""
+    return as_diff_rows(reported_changes(snapshots, forks, now, max_age, on_duplicate))

@@ -172,3 +172,30 @@ def test_plugins_join_by_position_of_the_new_snapshot(spark):
                       fork(NEW, 3, 0, "a", "t", head=commit("h2", at(1)))])
     rows = G.attach_plugin(D.reported_changes(s, f, NOW), p).collect()
     assert [(r.plugin_pos, r.plugin_name) for r in rows] == [(3, "Moved")]
+
+
+def _repeated_key_frames(spark):
+    old = [fork(OLD, 0, 0, "alice", "tool", head=commit("h1", at(9))), fork(OLD, 0, 1, "bob", "x")]
+    new = [fork(NEW, 0, 0, "alice", "tool", head=commit("h2", at(1))),
+           fork(NEW, 1, 0, "alice", "tool", head=commit("h3", at(1))),
+           fork(NEW, 1, 1, "carol", "y")]
+    return frames(spark, HEADERS, [], old + new)
+
+
+def test_repeated_key_can_raise(spark):
+    s, _, f = _repeated_key_frames(spark)
+    with pytest.raises(ValueError, match="repeat"):
+        D.diff_snapshots(s, f, NOW, on_duplicate="error")
+
+
+def test_repeated_key_can_keep_the_first_fork_per_key(spark):
+    s, _, f = _repeated_key_frames(spark)
+    rows = D.diff_snapshots(s, f, NOW, on_duplicate="first").collect()
+    assert sorted((r.plugin_pos, r.fork_pos, r.author, r.kind, r.commit_hash) for r in rows) == [
+        (0, 0, "alice", "commit", "h2"), (1, 1, "carol", "new_fork", "h0")]
+
+
+def test_unknown_duplicate_choice_is_refused(spark):
+    s, _, f = _repeated_key_frames(spark)
+    with pytest.raises(ValueError):
+        D.diff_snapshots(s, f, NOW, on_duplicate="merge")
