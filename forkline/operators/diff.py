@@ -129,6 +129,53 @@ def with_change_flags(matched: DataFrame, now: dt.datetime, max_age: dt.timedelt
             .withColumn("release_reported", F.col("latest_changed") & (F.size("recent") > 0)))
 
 
+def _shown(release: Column) -> Column:
+    """The release fields a digest shows: id, title and date."""
+    return F.struct(release["id"].alias("id"), release["title"].alias("title"), release["date"].alias("date"))
+
+
+def narrow_sides(pairs: DataFrame, forks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides of the comparison, reduced before the shuffle to what the
+    rules read.  Each side keeps its whole latest release (a change in any
+    of its fields counts); the old side keeps only its release ids; the new
+    side keeps its releases as (id, title, date).  Descriptions and file
+    lists of the other releases never cross the network.
+    """
+    p = pairs.select("catalog_id", "snapshot_id", "old_snapshot_id")
+    new = (forks.select("snapshot_id", "plugin_pos", "fork_pos", "author", "location", "name", "commit",
+                        R.latest_release("releases").alias("new_latest"),
+                        F.transform("releases", _shown).alias("shown_releases"))
+           .join(p, "snapshot_id", "inner"))
+    old_ids = p.select(F.col("old_snapshot_id").alias("snapshot_id")).distinct()
+    old = forks.join(old_ids, "snapshot_id", "left_semi").select(
+        F.col("snapshot_id").alias("old_snapshot_id"), F.col("plugin_pos").alias("old_plugin_pos"),
+        F.col("fork_pos").alias("old_fork_pos"), F.col("author").alias("old_author"),
+        F.col("name").alias("old_name"), F.col("commit").alias("old_commit"),
+        R.latest_release("releases").alias("old_latest"), R.ids("releases").alias("old_release_ids"))
+    return new, old
+
+
+def join_for_diff(pairs: DataFrame, forks: DataFrame, how: str = "left") -> DataFrame:
+    """:func:`narrow_sides` joined on (author, name) within each pair."""
+    new, old = narrow_sides(pairs, forks)
+    return new.join(old, _key_match(new, old), how).drop(old["old_snapshot_id"])
+
+
+def diff_flags(matched: DataFrame, now: dt.datetime, max_age: dt.timedelta = MAX_AGE) -> DataFrame:
+    """The per-pair comparisons on :func:`join_for_diff` rows: ``commit_changed``,
+    ``latest_changed``, ``added`` (new ids, first copy each), ``recent`` (added
+    and younger than ``max_age``) and ``release_reported``."""
+    old_ids = F.coalesce(F.col("old_release_ids"), F.array().cast("array<string>"))
+    fresh = F.filter("shown_releases", lambda r: ~F.exists(old_ids, lambda o: o.eqNullSafe(r["id"])))
+    return (matched
+            .withColumn("commit_changed", ~F.col("commit").eqNullSafe(F.col("old_commit")))
+            .withColumn("latest_changed", F.col("new_latest").isNull()
+                        | ~F.col("new_latest").eqNullSafe(F.col("old_latest")))
+            .withColumn("added", R.first_per_id(fresh))
+            .withColumn("recent", R.younger_than("added", now, max_age))
+            .withColumn("release_reported", F.col("latest_changed") & (F.size("recent") > 0)))
+
+
 def pair_forks(snapshots: DataFrame, forks: DataFrame) -> DataFrame:
     """Matched forks of every consecutive pair (version not checked)."""
     j = join_pairs(consecutive_pairs(snapshots), forks, "inner")
@@ -194,7 +241,7 @@ def new_forks(snapshots: DataFrame, forks: DataFrame) -> DataFrame:
 
 def _change_sides(snapshots: DataFrame, forks: DataFrame, now: dt.datetime, max_age: dt.timedelta,
                   pairs: DataFrame) -> DataFrame:
-    m = with_change_flags(join_pairs(pairs, forks, "inner"), now, max_age)
+    m = diff_flags(join_for_diff(pairs, forks, "inner"), now, max_age)
     return m.where(F.col("commit_changed") | F.col("release_reported"))
 
 
@@ -225,14 +272,14 @@ def diff_pairs(pairs: DataFrame, forks: DataFrame, now: dt.datetime,
     shows: the latest of a new fork, or the newest recent added release)
     and ``recent_release_ids``.
     """
-    j = with_change_flags(join_pairs(pairs, forks, "left"), now, max_age)
+    j = diff_flags(join_for_diff(pairs, forks, "left"), now, max_age)
     is_new = F.col("old_fork_pos").isNull()
     kind = (F.when(is_new, F.lit(NEW_FORK))
             .when(F.col("commit_changed") & F.col("release_reported"), F.lit(COMMIT_AND_RELEASE))
             .when(F.col("commit_changed"), F.lit(COMMIT))
             .when(F.col("release_reported"), F.lit(RELEASE)))
-    card_release = (F.when(is_new, R.latest_release("releases"))
-                    .when(F.col("release_reported"), R.latest_release("recent")))
+    card_release = (F.when(is_new & F.col("new_latest").isNotNull(), _shown(F.col("new_latest")))
+                    .when(~is_new & F.col("release_reported"), R.latest_release("recent")))
     recent_ids = F.when(~is_new & F.col("release_reported"), R.ids("recent")).otherwise(F.array().cast("array<string>"))
     return (j.withColumn("kind", kind).where(F.col("kind").isNotNull())
             .select("catalog_id", "snapshot_id", "old_snapshot_id", "plugin_pos", "fork_pos", "author",
