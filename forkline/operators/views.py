@@ -359,6 +359,39 @@ def recent_release_feed(snapshots: DataFrame, plugins: DataFrame, forks: DataFra
         X.release_url(F.col("author"), F.col("name"), F.col("r.id")).alias("url"))
 
 
+_DAY_MICROS = 86_400_000_000.0
+
+
+def release_cadence(snapshots: DataFrame, forks: DataFrame, now: dt.datetime) -> DataFrame:
+    """Per fork of each catalog's newest snapshot: dated releases, first and
+    latest release date, the median gap in days between consecutive release
+    dates (mean of the middle two for an even count; null under two
+    releases) and days from the latest release to ``now``.
+
+    Everything is computed on the fork's own release list inside its row,
+    so the only data movement is the semi join to the newest snapshots.
+    """
+    latest = latest_snapshots(snapshots)
+    f = only_snapshots(forks.select("snapshot_id", "catalog_id", "plugin_pos", "fork_pos", "author", "name",
+                                    F.col("releases")["date"].alias("dates")), latest)
+    micros = F.array_sort(F.transform(F.filter("dates", lambda d: d.isNotNull()), lambda d: F.unix_micros(d)))
+    f = f.select("*", micros.alias("us"))
+    gaps = F.array_sort(F.filter(F.transform("us", lambda x, i: x - F.get(F.col("us"), i - 1)),
+                                 lambda g: g.isNotNull()))
+    f = f.select("*", gaps.alias("gaps"), F.size("us").alias("n"), F.size(gaps).alias("m"))
+    m = F.col("m")
+    upper = F.get(F.col("gaps"), F.floor(m / 2).cast("int"))
+    lower = F.get(F.col("gaps"), F.floor((m - 1) / 2).cast("int"))
+    median = F.when(m > 0, (lower + upper).cast("double") / 2 / F.lit(_DAY_MICROS))
+    last = F.get(F.col("us"), F.col("n") - 1)
+    return f.select(
+        "catalog_id", "plugin_pos", "fork_pos", "author", "name", F.col("n").cast("int").alias("release_count"),
+        F.timestamp_micros(F.get(F.col("us"), 0)).alias("first_release_date"),
+        F.timestamp_micros(last).alias("latest_release_date"),
+        median.alias("median_gap_days"),
+        ((F.lit(R._micros(now)) - last).cast("double") / F.lit(_DAY_MICROS)).alias("days_since_latest"))
+
+
 def endorsement_audit(snapshots: DataFrame, plugins: DataFrame, forks: DataFrame) -> DataFrame:
     """Plugins of each newest snapshot whose endorsed author matches no fork
     author exactly, so selection falls back to the freshest fork."""

@@ -105,3 +105,10 @@ def recent_release_feed(spark: SparkSession, root: str, now: dt.datetime = AS_OF
 def endorsement_audit(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return V.endorsement_audit(t.snapshots, t.plugins, t.forks)
+
+
+def release_cadence(spark: SparkSession, root: str, now: dt.datetime = AS_OF) -> DataFrame:
+    """How often each fork of each catalog's newest snapshot publishes, and
+    how long ago it last did: a way to spot abandoned forks."""
+    t = Tables(spark, root)
+    return V.release_cadence(t.snapshots, t.forks, now)
