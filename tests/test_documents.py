@@ -176,3 +176,23 @@ def test_manifest_documents_keep_order_and_null_lists_apart(spark):
     nested = {r.plugin_pos: r.repositories for r in B.read_manifest(plugins, repos).collect()}
     assert [x.author for x in nested[0]] == ["bo", "cy"]
     assert nested[1] == [] and nested[2] is None
+
+
+def test_documents_read_from_files_by_glob(spark, scratch):
+    folder = os.path.join(scratch, "c9")
+    os.makedirs(folder)
+    for name, body in [("a.json", GOOD), ("b.json", CAMEL), ("empty.json", ""), ("bad.json", GOOD[:30])]:
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write(body)
+    headers, plugins, forks = S.read_snapshot_files(spark, os.path.join(scratch, "*", "*.json"))
+    # The camelCase document is a complete object: it parses, without plugins.
+    assert sorted((r.catalog_id, os.path.basename(r.snapshot_id)) for r in headers.collect()) == [
+        ("c9", "a.json"), ("c9", "b.json")]
+    assert plugins.count() == 3 and forks.count() == 2
+    status = {os.path.basename(r.path): r.status
+              for r in S.validate_snapshots(S.read_document_files(spark, folder)).collect()}
+    assert status == {"a.json": "ok", "b.json": "empty", "empty.json": "malformed", "bad.json": "malformed"}
+    with open(os.path.join(scratch, "alpha.json"), "w") as fh:
+        fh.write(MANIFEST)
+    mp, mr = S.read_manifest_files(spark, os.path.join(scratch, "alpha.json"))
+    assert mp.count() == 3 and mr.count() == 2
