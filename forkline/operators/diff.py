@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forkline.functions import releases as R
-from forkline.operators.snapshots import consecutive_pairs, version_gate
+from forkline.operators.snapshots import consecutive_pairs, restrict_to, version_gate
 from forkline.session import materialize
 
 MAX_AGE = dt.timedelta(days=30)
@@ -55,7 +55,7 @@ def _pair_ids(pairs: DataFrame) -> DataFrame:
 
 
 def _duplicated_in(pairs: DataFrame, forks: DataFrame) -> DataFrame:
-    return _snapshots_with_duplicates(forks.join(_pair_ids(pairs), "snapshot_id", "left_semi"))
+    return _snapshots_with_duplicates(restrict_to(_pair_ids(pairs))(forks))
 
 
 def rejected_pairs(snapshots: DataFrame, forks: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
@@ -91,8 +91,8 @@ def comparable_pairs(snapshots: DataFrame, forks: DataFrame) -> DataFrame:
 
 def _sides(pairs: DataFrame, forks: DataFrame) -> tuple[DataFrame, DataFrame]:
     p = pairs.select("catalog_id", "snapshot_id", "old_snapshot_id")
-    new = forks.select("snapshot_id", *_FORK_COLS).join(p, "snapshot_id", "inner")
-    old = forks.join(p.select(F.col("old_snapshot_id").alias("snapshot_id")).distinct(), "snapshot_id", "left_semi")
+    new = restrict_to(p)(forks).select("snapshot_id", *_FORK_COLS).join(p, "snapshot_id", "inner")
+    old = restrict_to(p.select(F.col("old_snapshot_id").alias("snapshot_id")))(forks)
     old = old.select(*[F.col(c).alias(f"old_{c}") for c in ["snapshot_id", *_FORK_COLS]])
     return new, old
 
@@ -142,12 +142,12 @@ def narrow_sides(pairs: DataFrame, forks: DataFrame) -> tuple[DataFrame, DataFra
     lists of the other releases never cross the network.
     """
     p = pairs.select("catalog_id", "snapshot_id", "old_snapshot_id")
-    new = (forks.select("snapshot_id", "plugin_pos", "fork_pos", "author", "location", "name", "commit",
-                        R.latest_release("releases").alias("new_latest"),
-                        F.transform("releases", _shown).alias("shown_releases"))
+    new = (restrict_to(p)(forks)
+           .select("snapshot_id", "plugin_pos", "fork_pos", "author", "location", "name", "commit",
+                   R.latest_release("releases").alias("new_latest"),
+                   F.transform("releases", _shown).alias("shown_releases"))
            .join(p, "snapshot_id", "inner"))
-    old_ids = p.select(F.col("old_snapshot_id").alias("snapshot_id")).distinct()
-    old = forks.join(old_ids, "snapshot_id", "left_semi").select(
+    old = restrict_to(p.select(F.col("old_snapshot_id").alias("snapshot_id")))(forks).select(
         F.col("snapshot_id").alias("old_snapshot_id"), F.col("plugin_pos").alias("old_plugin_pos"),
         F.col("fork_pos").alias("old_fork_pos"), F.col("author").alias("old_author"),
         F.col("name").alias("old_name"), F.col("commit").alias("old_commit"),

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forkline.operators.snapshots import latest_snapshots, only_snapshots
+from forkline.operators.snapshots import latest_snapshots, restrict_to
 
 _FORK_VALUES = ["author", "location", "name", "commit", "releases"]
 _PLUGIN_VALUES = ["name", "original_author", "description", "endorsed_author"]
@@ -31,8 +31,9 @@ def changed_catalogs(built_plugins: DataFrame, built_forks: DataFrame, snapshots
     """Per built catalog: its newest stored snapshot and whether the fresh
     build differs from it (or it has none)."""
     latest = latest_snapshots(snapshots)
-    cur_p = only_snapshots(plugins, latest)
-    cur_f = only_snapshots(forks, latest)
+    keep = restrict_to(latest)
+    cur_p = keep(plugins)
+    cur_f = keep(forks)
     built_cats = built_plugins.select("catalog_id").distinct()
     diff = (_differing_catalogs(built_plugins, cur_p.join(built_cats, "catalog_id", "left_semi"),
                                 ["plugin_pos"], _PLUGIN_VALUES)

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from forkline.functions import releases as R
 from forkline.functions import text as X
 from forkline.operators.ranking import number_within
-from forkline.operators.snapshots import latest_snapshots, only_snapshots
+from forkline.operators.snapshots import latest_snapshots, restrict_to
 
 PLUGIN_KEY = ["snapshot_id", "plugin_pos"]
 FORK_KEY = ["snapshot_id", "plugin_pos", "fork_pos"]
@@ -133,8 +133,8 @@ def catalog_rows(plugins: DataFrame, forks: DataFrame, use_endorsed: bool = True
 def catalog_view(snapshots: DataFrame, plugins: DataFrame, forks: DataFrame,
                  use_endorsed: bool = True) -> DataFrame:
     """The catalog of each catalog's newest snapshot."""
-    latest = latest_snapshots(snapshots)
-    return catalog_rows(only_snapshots(plugins, latest), only_snapshots(forks, latest), use_endorsed)
+    keep = restrict_to(latest_snapshots(snapshots))
+    return catalog_rows(keep(plugins), keep(forks), use_endorsed)
 
 
 def lookup_plugin(plugins: DataFrame, plugin_name: str) -> DataFrame:
@@ -150,8 +150,9 @@ def plugin_forks(snapshots: DataFrame, plugins: DataFrame, forks: DataFrame, plu
     """Detail view of one named plugin in each catalog's newest snapshot: every
     fork with its links, head commit and latest release."""
     latest = latest_snapshots(snapshots)
-    plugin = lookup_plugin(only_snapshots(plugins, latest), plugin_name).alias("p")
-    s = _fork_summary(only_snapshots(forks, latest)).alias("f")
+    keep = restrict_to(latest)
+    plugin = lookup_plugin(keep(plugins), plugin_name).alias("p")
+    s = _fork_summary(keep(forks)).alias("f")
     joined = s.join(plugin, ["snapshot_id", "plugin_pos"], "inner").join(
         latest.select("snapshot_id", "catalog_id"), "snapshot_id", "inner")
     return joined.select(
@@ -168,8 +169,7 @@ def plugin_forks(snapshots: DataFrame, plugins: DataFrame, forks: DataFrame, plu
 
 def release_history(snapshots: DataFrame, forks: DataFrame) -> DataFrame:
     """Every release of every fork in each catalog's newest snapshot."""
-    latest = latest_snapshots(snapshots)
-    f = only_snapshots(forks, latest)
+    f = restrict_to(latest_snapshots(snapshots))(forks)
     rel = f.select("catalog_id", "plugin_pos", "fork_pos", "author", "name",
                    F.posexplode("releases").alias("release_pos", "r"))
     return rel.select(
@@ -276,7 +276,7 @@ def has_releases(forks: DataFrame) -> DataFrame:
 def order_catalog(snapshots: DataFrame, plugins: DataFrame) -> DataFrame:
     """Default catalog order: name under the Unicode root collation (nulls
     first), then list position; ``rank`` from 0 per catalog."""
-    p = only_snapshots(plugins, latest_snapshots(snapshots)).select("catalog_id", "plugin_pos", "name")
+    p = restrict_to(latest_snapshots(snapshots))(plugins).select("catalog_id", "plugin_pos", "name")
     ranked = number_within(p, ["catalog_id"],
                            [X.collated("name").asc_nulls_first(), F.col("plugin_pos").asc()])
     return ranked.withColumn("rank", F.col("rank").cast("int"))
@@ -285,7 +285,7 @@ def order_catalog(snapshots: DataFrame, plugins: DataFrame) -> DataFrame:
 def order_forks(snapshots: DataFrame, forks: DataFrame) -> DataFrame:
     """Default fork order of the detail view: author (collated, nulls first),
     then fork_pos; ``rank`` from 0 per plugin."""
-    f = only_snapshots(forks, latest_snapshots(snapshots)).select("catalog_id", "plugin_pos", "fork_pos", "author")
+    f = restrict_to(latest_snapshots(snapshots))(forks).select("catalog_id", "plugin_pos", "fork_pos", "author")
     ranked = number_within(f, ["catalog_id", "plugin_pos"],
                            [X.collated("author").asc_nulls_first(), F.col("fork_pos").asc()])
     return ranked.withColumn("rank", F.col("rank").cast("int"))
@@ -344,15 +344,15 @@ def flatten_releases(forks: DataFrame) -> DataFrame:
 def recent_release_feed(snapshots: DataFrame, plugins: DataFrame, forks: DataFrame,
                         now: dt.datetime, max_age: dt.timedelta = dt.timedelta(days=30)) -> DataFrame:
     """Releases in each catalog's newest snapshot dated after ``now - max_age``."""
-    latest = latest_snapshots(snapshots)
+    keep = restrict_to(latest_snapshots(snapshots))
     narrow = forks.select("snapshot_id", "catalog_id", "plugin_pos", "fork_pos", "author", "name",
                           _release_fields("id", "date").alias("rels"))
-    f = only_snapshots(narrow, latest)
+    f = keep(narrow)
     cutoff = R._micros(now) - int(max_age / dt.timedelta(microseconds=1))
     rel = (f.select("snapshot_id", "catalog_id", "plugin_pos", "fork_pos", "author", "name",
                     F.posexplode("rels").alias("release_pos", "r"))
            .where(F.unix_micros(F.col("r.date")) > F.lit(cutoff)))
-    p = only_snapshots(plugins, latest).select(*PLUGIN_KEY, F.col("name").alias("plugin_name"))
+    p = keep(plugins).select(*PLUGIN_KEY, F.col("name").alias("plugin_name"))
     return rel.join(p, PLUGIN_KEY, "left").select(
         "catalog_id", "plugin_pos", "fork_pos", F.col("release_pos").cast("int"), "plugin_name", "author",
         F.col("r.id").alias("id"), F.col("r.date").alias("date"),
@@ -371,9 +371,9 @@ def release_cadence(snapshots: DataFrame, forks: DataFrame, now: dt.datetime) ->
     Everything is computed on the fork's own release list inside its row,
     so the only data movement is the semi join to the newest snapshots.
     """
-    latest = latest_snapshots(snapshots)
-    f = only_snapshots(forks.select("snapshot_id", "catalog_id", "plugin_pos", "fork_pos", "author", "name",
-                                    F.col("releases")["date"].alias("dates")), latest)
+    f = restrict_to(latest_snapshots(snapshots))(
+        forks.select("snapshot_id", "catalog_id", "plugin_pos", "fork_pos", "author", "name",
+                     F.col("releases")["date"].alias("dates")))
     micros = F.array_sort(F.transform(F.filter("dates", lambda d: d.isNotNull()), lambda d: F.unix_micros(d)))
     f = f.select("*", micros.alias("us"))
     gaps = F.array_sort(F.filter(F.transform("us", lambda x, i: x - F.get(F.col("us"), i - 1)),
@@ -395,9 +395,9 @@ def release_cadence(snapshots: DataFrame, forks: DataFrame, now: dt.datetime) ->
 def endorsement_audit(snapshots: DataFrame, plugins: DataFrame, forks: DataFrame) -> DataFrame:
     """Plugins of each newest snapshot whose endorsed author matches no fork
     author exactly, so selection falls back to the freshest fork."""
-    latest = latest_snapshots(snapshots)
-    p = only_snapshots(plugins, latest).where(F.col("endorsed_author").isNotNull())
-    f = only_snapshots(forks, latest).select(*PLUGIN_KEY, "author")
+    keep = restrict_to(latest_snapshots(snapshots))
+    p = keep(plugins).where(F.col("endorsed_author").isNotNull())
+    f = keep(forks).select(*PLUGIN_KEY, "author")
     e = p.select(*PLUGIN_KEY, "endorsed_author")
     stats = (f.join(e, PLUGIN_KEY, "inner")
              .groupBy(*PLUGIN_KEY)

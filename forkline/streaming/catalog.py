@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from forkline.operators import views as V
-from forkline.operators.snapshots import only_snapshots
+from forkline.operators.snapshots import restrict_to
 from forkline.session import job_folder
 from forkline.sources.writers import write_partitioned
 from forkline.sources.tables import Tables
@@ -53,7 +53,8 @@ def process_batch(batch: DataFrame, batch_id: int, plugins: DataFrame, forks: Da
     prior = batch_log(spark, f"{out}/picks", batch_id)
     picks = newest_picks(batch, prior).checkpoint(eager=True)
     changed = picks.where("changed").select("catalog_id", "snapshot_id", "updated")
-    view = V.catalog_rows(only_snapshots(plugins, changed), only_snapshots(forks, changed), use_endorsed)
+    keep = restrict_to(changed)
+    view = V.catalog_rows(keep(plugins), keep(forks), use_endorsed)
     write_partitioned(view.select(*V.CATALOG_COLUMNS), f"{out}/view", "catalog_id", cluster=["plugin_pos"])
     write_batch(changed, f"{out}/picks", batch_id)
 
