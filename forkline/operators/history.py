@@ -32,6 +32,32 @@ def reappearing_forks(snapshots: DataFrame, forks: DataFrame) -> DataFrame:
             .select("catalog_id", "author", "name", "snapshot_id", "gap_from"))
 
 
+def fork_lifecycle(snapshots: DataFrame, forks: DataFrame) -> DataFrame:
+    """Per catalog and fork key (author, name): the first and last snapshot
+    listing it, how many snapshots list it, how many times it came back
+    after vanishing, and whether the catalog's newest snapshot lists it.
+
+    The window and the aggregation share one partitioning by (catalog, key);
+    each group holds at most one row per snapshot of the catalog.
+    """
+    seq = snapshot_sequence(snapshots).select("catalog_id", "snapshot_id", "seq")
+    newest = seq.groupBy("catalog_id").agg(F.max("seq").alias("newest_seq"))
+    present = (forks.select("snapshot_id", "author", "name").distinct()
+               .join(seq, "snapshot_id", "inner"))
+    key = ["catalog_id", "author", "name"]
+    w = Window.partitionBy(*key).orderBy("seq")
+    marked = present.withColumn("returned", (F.lag("seq").over(w) < F.col("seq") - 1).cast("long"))
+    per_key = marked.groupBy(*key).agg(
+        F.min_by("snapshot_id", "seq").alias("first_snapshot_id"),
+        F.max_by("snapshot_id", "seq").alias("last_snapshot_id"),
+        F.count(F.lit(1)).alias("snapshots_listed"),
+        F.coalesce(F.sum("returned"), F.lit(0)).cast("long").alias("returns"),
+        F.max("seq").alias("last_seq"))
+    return per_key.join(newest, "catalog_id", "inner").select(
+        *key, "first_snapshot_id", "last_snapshot_id", "snapshots_listed", "returns",
+        (F.col("last_seq") == F.col("newest_seq")).alias("listed_in_newest"))
+
+
 def latest_digest_counts(snapshots: DataFrame, forks: DataFrame, now: dt.datetime,
                          max_age: dt.timedelta = D.MAX_AGE) -> DataFrame:
     """Per catalog, reported forks by kind and resulting messages for its

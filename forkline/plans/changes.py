@@ -182,5 +182,11 @@ def reappearing_forks(spark: SparkSession, root: str) -> DataFrame:
     return H.reappearing_forks(t.snapshots, t.forks)
 
 
+def fork_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    """Churn of each fork key across its catalog's snapshot history."""
+    t = Tables(spark, root)
+    return H.fork_lifecycle(t.snapshots, t.forks)
+
+
 def newest_pairs(spark: SparkSession, root: str) -> DataFrame:
     return latest_pairs(Tables(spark, root).snapshots)
