@@ -124,3 +124,17 @@ def test_catalog_stream_converges_to_the_batch_view_batch_by_batch(spark, scratc
     got = SC.read_view(spark, out)
     want = V.catalog_view(t.snapshots, t.plugins, t.forks).select(*V.CATALOG_COLUMNS)
     assert oracle.rows_of_spark(got) == oracle.rows_of_spark(want)
+
+
+def test_catalog_stream_restarted_from_its_checkpoint_reaches_the_same_view(spark, scratch):
+    root = os.path.join(data_dir(), "sf0.01")
+    source = os.path.join(scratch, "source")
+    t = Tables(spark, root)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    # The first two files arrive before the stop, the last two after the restart.
+    split_headers(root, source, 4, which={0, 1})
+    SC.start(spark, source, t.plugins, t.forks, out, ckpt, file_glob="snapshots-*.parquet").awaitTermination()
+    split_headers(root, source, 4, which={2, 3})
+    SC.start(spark, source, t.plugins, t.forks, out, ckpt, file_glob="snapshots-*.parquet").awaitTermination()
+    want = V.catalog_view(t.snapshots, t.plugins, t.forks).select(*V.CATALOG_COLUMNS)
+    assert oracle.rows_of_spark(SC.read_view(spark, out)) == oracle.rows_of_spark(want)
