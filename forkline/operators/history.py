@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forkline.operators import diff as D
 from forkline.operators.digest import EMBEDS_PER_MESSAGE
-from forkline.operators.snapshots import latest_pairs, snapshot_sequence
+from forkline.operators.snapshots import consecutive_pairs, latest_pairs, restrict_to, snapshot_sequence
 
 
 def reappearing_forks(snapshots: DataFrame, forks: DataFrame) -> DataFrame:
@@ -58,6 +58,30 @@ def fork_lifecycle(snapshots: DataFrame, forks: DataFrame) -> DataFrame:
         (F.col("last_seq") == F.col("newest_seq")).alias("listed_in_newest"))
 
 
+def plugin_description_changes(snapshots: DataFrame, plugins: DataFrame) -> DataFrame:
+    """Plugins whose description differs (null-safely) from the previous
+    snapshot of their catalog, matched by exact name; when a name repeats
+    inside a snapshot its first plugin (lowest plugin_pos) stands for it.
+
+    Plugin edits are never part of a digest, so this audits them apart.
+    The first-per-name pick is a partial aggregation and the match is one
+    keyed join per snapshot pair.
+    """
+    pairs = consecutive_pairs(snapshots).select("catalog_id", "snapshot_id", "old_snapshot_id")
+    keep = restrict_to(pairs.select("snapshot_id").union(pairs.select(F.col("old_snapshot_id").alias("snapshot_id"))))
+    first = (keep(plugins).groupBy("snapshot_id", "name")
+             .agg(F.min_by(F.struct("plugin_pos", "description"), F.col("plugin_pos")).alias("p"))
+             .select("snapshot_id", "name", "p.plugin_pos", "p.description"))
+    new = first.join(pairs, "snapshot_id", "inner")
+    old = first.select(F.col("snapshot_id").alias("old_snapshot_id"), F.col("name").alias("old_name"),
+                       F.col("plugin_pos").alias("old_plugin_pos"), F.col("description").alias("old_description"))
+    matched = new.join(old, (new["old_snapshot_id"] == old["old_snapshot_id"])
+                       & new["name"].eqNullSafe(old["old_name"]), "inner").drop(old["old_snapshot_id"])
+    return (matched.where(~F.col("description").eqNullSafe(F.col("old_description")))
+            .select("catalog_id", "snapshot_id", "old_snapshot_id", "name", "plugin_pos", "old_plugin_pos",
+                    "old_description", "description"))
+
+
 def latest_digest_counts(snapshots: DataFrame, forks: DataFrame, now: dt.datetime,
                          max_age: dt.timedelta = D.MAX_AGE) -> DataFrame:
     """Per catalog, reported forks by kind and resulting messages for its

@@ -188,5 +188,11 @@ def fork_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     return H.fork_lifecycle(t.snapshots, t.forks)
 
 
+def plugin_description_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Plugin descriptions edited between consecutive snapshots of a catalog."""
+    t = Tables(spark, root)
+    return H.plugin_description_changes(t.snapshots, t.plugins)
+
+
 def newest_pairs(spark: SparkSession, root: str) -> DataFrame:
     return latest_pairs(Tables(spark, root).snapshots)
