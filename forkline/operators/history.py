@@ -82,6 +82,36 @@ def plugin_description_changes(snapshots: DataFrame, plugins: DataFrame) -> Data
                     "old_description", "description"))
 
 
+def selection_changes(snapshots: DataFrame, plugins: DataFrame, forks: DataFrame,
+                      use_endorsed: bool = True) -> DataFrame:
+    """Plugins whose selected fork (the one the catalog shows) differs from
+    the previous snapshot of their catalog, matched by exact plugin name
+    (first plugin per name).  A pick appearing or vanishing counts; forks
+    compare by (author, name).  ``endorsed`` tells whether the new pick came
+    from the endorsement rule rather than freshness.
+    """
+    from forkline.operators.views import select_fork_detail
+
+    pairs = consecutive_pairs(snapshots).select("catalog_id", "snapshot_id", "old_snapshot_id")
+    keep = restrict_to(pairs.select("snapshot_id").union(pairs.select(F.col("old_snapshot_id").alias("snapshot_id"))))
+    picked = select_fork_detail(keep(plugins), keep(forks), use_endorsed).select(
+        "snapshot_id", "plugin_pos", "name", F.col("pick").isNotNull().alias("has_pick"),
+        F.col("pick.author").alias("fork_author"), F.col("pick.name").alias("fork_name"), "endorsed")
+    item = F.struct("plugin_pos", "has_pick", "fork_author", "fork_name", "endorsed")
+    first = (picked.groupBy("snapshot_id", "name").agg(F.min_by(item, F.col("plugin_pos")).alias("p"))
+             .select("snapshot_id", "name", "p.*"))
+    new = first.join(pairs, "snapshot_id", "inner")
+    old = first.select(F.col("snapshot_id").alias("old_snapshot_id"), F.col("name").alias("old_name"),
+                       F.col("has_pick").alias("old_has_pick"), F.col("fork_author").alias("old_fork_author"),
+                       F.col("fork_name").alias("old_fork_name"))
+    matched = new.join(old, (new["old_snapshot_id"] == old["old_snapshot_id"])
+                       & new["name"].eqNullSafe(old["old_name"]), "inner").drop(old["old_snapshot_id"])
+    same = F.struct("has_pick", "fork_author", "fork_name").eqNullSafe(
+        F.struct(F.col("old_has_pick"), F.col("old_fork_author"), F.col("old_fork_name")))
+    return matched.where(~same).select("catalog_id", "snapshot_id", "old_snapshot_id", "name", "plugin_pos",
+                                       "old_fork_author", "old_fork_name", "fork_author", "fork_name", "endorsed")
+
+
 def latest_digest_counts(snapshots: DataFrame, forks: DataFrame, now: dt.datetime,
                          max_age: dt.timedelta = D.MAX_AGE) -> DataFrame:
     """Per catalog, reported forks by kind and resulting messages for its

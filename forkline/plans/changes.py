@@ -194,5 +194,11 @@ def plugin_description_changes(spark: SparkSession, root: str) -> DataFrame:
     return H.plugin_description_changes(t.snapshots, t.plugins)
 
 
+def selection_changes(spark: SparkSession, root: str, use_endorsed: bool = True) -> DataFrame:
+    """Plugins whose shown fork changed between consecutive snapshots, and whether endorsement chose it."""
+    t = Tables(spark, root)
+    return H.selection_changes(t.snapshots, t.plugins, t.forks, use_endorsed)
+
+
 def newest_pairs(spark: SparkSession, root: str) -> DataFrame:
     return latest_pairs(Tables(spark, root).snapshots)
