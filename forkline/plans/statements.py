@@ -8,9 +8,12 @@ from __future__ import annotations
 from importlib import resources
 
 
+_HERE = "forkline.plans"
+
+
 def names() -> list[str]:
-    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
+    return sorted(p.name[:-4] for p in resources.files(_HERE).iterdir() if p.name.endswith(".sql"))
 
 
 def load(name: str) -> str:
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    return resources.files(_HERE).joinpath(f"{name}.sql").read_text()
