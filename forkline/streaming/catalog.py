@@ -8,7 +8,9 @@ overwritten; other catalogs are untouched.
 
 State is the log of current picks per catalog, one partition per
 micro-batch; each batch reads only earlier batches' log and overwrites its
-own outputs, so replaying a batch gives the same view.
+own outputs, so replaying a batch gives the same view.  A status table
+records what became of every arrival (shown, superseded by a newer
+snapshot, or empty), the streaming form of a load that could not be shown.
 """
 
 from __future__ import annotations
@@ -47,6 +49,25 @@ def newest_picks(batch: DataFrame, prior: DataFrame | None) -> DataFrame:
             .drop("previous_id"))
 
 
+STATUS_CURRENT = "current"
+STATUS_SUPERSEDED = "superseded"
+STATUS_EMPTY = "empty"
+
+
+def arrival_status(batch: DataFrame, picks: DataFrame, plugins: DataFrame) -> DataFrame:
+    """What became of each arrival: ``current`` (its catalog now shows it),
+    ``superseded`` (an equal or newer snapshot is shown) or ``empty`` (it
+    has no plugin rows, so there is nothing to show for it)."""
+    listed = restrict_to(batch)(plugins).select("snapshot_id").distinct().withColumn("__listed", F.lit(True))
+    current = picks.select("catalog_id", F.col("snapshot_id").alias("__current"))
+    s = (batch.select("catalog_id", "snapshot_id", "updated").join(current, "catalog_id", "left")
+         .join(listed, "snapshot_id", "left"))
+    status = (F.when(F.col("__listed").isNull(), F.lit(STATUS_EMPTY))
+              .when(F.col("snapshot_id") == F.col("__current"), F.lit(STATUS_CURRENT))
+              .otherwise(F.lit(STATUS_SUPERSEDED)))
+    return s.select("catalog_id", "snapshot_id", "updated", status.alias("status"))
+
+
 def process_batch(batch: DataFrame, batch_id: int, plugins: DataFrame, forks: DataFrame, out: str,
                   use_endorsed: bool = True) -> None:
     spark = batch.sparkSession
@@ -56,6 +77,7 @@ def process_batch(batch: DataFrame, batch_id: int, plugins: DataFrame, forks: Da
     keep = restrict_to(changed)
     view = V.catalog_rows(keep(plugins), keep(forks), use_endorsed)
     write_partitioned(view.select(*V.CATALOG_COLUMNS), f"{out}/view", "catalog_id", cluster=["plugin_pos"])
+    write_batch(arrival_status(batch, picks, plugins), f"{out}/status", batch_id)
     write_batch(changed, f"{out}/picks", batch_id)
 
 
@@ -77,6 +99,11 @@ def read_view(spark: SparkSession, out: str) -> DataFrame:
     return view.select(*[F.col(f.name).cast(f.dataType) for f in V.CATALOG_SCHEMA.fields])
 
 
+def read_status(spark: SparkSession, out: str) -> DataFrame:
+    """Every arrival the stream has seen, with the batch and what became of it."""
+    return spark.read.parquet(f"{out}/status")
+
+
 def stream_catalog(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Run the stream over the landed snapshot headers until caught up and
     return the current view of every catalog."""

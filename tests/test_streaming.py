@@ -138,3 +138,29 @@ def test_catalog_stream_restarted_from_its_checkpoint_reaches_the_same_view(spar
     SC.start(spark, source, t.plugins, t.forks, out, ckpt, file_glob="snapshots-*.parquet").awaitTermination()
     want = V.catalog_view(t.snapshots, t.plugins, t.forks).select(*V.CATALOG_COLUMNS)
     assert oracle.rows_of_spark(SC.read_view(spark, out)) == oracle.rows_of_spark(want)
+
+
+def test_catalog_stream_says_what_became_of_every_arrival(spark, scratch):
+    root = os.path.join(data_dir(), "odd")
+    source = os.path.join(scratch, "source")
+    split_headers(root, source, 3)
+    t = Tables(spark, root)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    SC.start(spark, source, t.plugins, t.forks, out, ckpt, file_glob="snapshots-*.parquet",
+             max_files_per_trigger=1).awaitTermination()
+    status = SC.read_status(spark, out).collect()
+    arrivals = header_rows(os.path.join(root, "snapshots.parquet"))
+    assert len(status) == len(arrivals)
+    assert {r.status for r in status} <= {"current", "superseded", "empty"}
+    listed = {r.snapshot_id for r in t.plugins.select("snapshot_id").distinct().collect()}
+    by_id = {}
+    for r in status:
+        by_id.setdefault(r.snapshot_id, set()).add(r.status)
+    newest = {}
+    for catalog_id, snapshot_id, updated, _ in arrivals:
+        # An arrival older than one already seen for its catalog can never be shown.
+        if catalog_id in newest and (updated, snapshot_id) < newest[catalog_id]:
+            assert by_id[snapshot_id] <= {"superseded", "empty"}, snapshot_id
+        newest[catalog_id] = max(newest.get(catalog_id, (updated, snapshot_id)), (updated, snapshot_id))
+    for updated, snapshot_id in newest.values():
+        assert by_id[snapshot_id] == ({"current"} if snapshot_id in listed else {"empty"})
