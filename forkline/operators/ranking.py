@@ -3,10 +3,17 @@
 A window ``row_number().over(partitionBy(g).orderBy(o))`` sorts each group
 in one task, so a group holding a third of the rows becomes one straggler.
 :func:`number_within` instead range-partitions on ``(g, o)`` so every task
-gets an even slice of the global order, materialises that layout once with a
-reliable checkpoint (the positions must not move if a task is recomputed),
-counts rows per (group, slice), turns the counts into offsets with a window
-over the small count table, and adds each row's position inside its slice.
+gets an even slice of the global order, counts rows per (group, slice),
+turns the counts into offsets with a window over the small count table, and
+adds each row's position inside its slice.
+
+Two reliable checkpoints make this safe and cheap.  The input is stored
+first: range partitioning samples its input in a separate job, so without it
+an expensive input (a whole diff) would be computed twice.  The laid-out rows
+are stored too, because both the counts and the final join must see the same
+slices; a second range exchange would draw a different sample (Spark seeds
+it with the RDD id) and so different slice bounds, and stored positions
+cannot move when a task is recomputed.
 """
 
 from __future__ import annotations
@@ -33,7 +40,8 @@ def number_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[Colu
     checkpoint_root(spark)
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc_nulls_first() for c in group_cols] + list(order)
-    laid_out = (df.repartitionByRange(n, *keys)
+    stored = df.checkpoint(eager=True)
+    laid_out = (stored.repartitionByRange(n, *keys)
                 .sortWithinPartitions(*keys)
                 .withColumn(_SLICE, F.spark_partition_id())
                 .withColumn(_ROW, F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
