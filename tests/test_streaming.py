@@ -48,6 +48,9 @@ def expected_changes(spark, root, rows):
     return D.as_diff_rows(D.diff_pairs(D.accept_pairs(pairs, forks), forks, NOW, MAX_AGE))
 
 
+FILE_TIME0 = 1_750_000_000
+
+
 def split_headers(root, folder, parts, which=None):
     """Write the headers as ``parts`` files in arrival order (only the
     file numbers in ``which`` when given)."""
@@ -59,6 +62,9 @@ def split_headers(root, folder, parts, which=None):
         name = os.path.join(folder, f"snapshots-{i:03d}.parquet")
         if which is None or i in which:
             pq.write_table(table.slice(i * step, step), name)
+            # Arrival order is file time, then path: give files distinct times in file order.
+            stamp = FILE_TIME0 + i
+            os.utime(name, (stamp, stamp))
         names.append(name)
     return names
 
