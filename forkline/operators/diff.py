@@ -10,9 +10,12 @@ reported.
 
 The comparison is one keyed left join of the new snapshot's forks to the old
 snapshot's forks; everything else is array arithmetic inside the joined row,
-so there is no second shuffle and no per-fork Python.  Pairs whose snapshots
-repeat a key are rejected (listed by :func:`rejected_pairs`) instead of
-multiplying rows, and pairs whose model version is not "1" are skipped.
+so there is no second shuffle and no per-fork Python.  Both sides are
+narrowed before that join to what the rules read (:func:`narrow_sides`), so
+release descriptions and file lists are not shuffled.  Pairs whose model
+version is not "1" are skipped.  Pairs whose snapshots repeat a key are
+skipped too (listed by :func:`rejected_pairs`) instead of multiplying rows,
+unless the caller asks to raise or to keep the first fork per key.
 """
 
 from __future__ import annotations
@@ -113,22 +116,6 @@ def join_pairs(pairs: DataFrame, forks: DataFrame, how: str = "inner") -> DataFr
     return new.join(old, _key_match(new, old), how).drop(old["old_snapshot_id"])
 
 
-def with_change_flags(matched: DataFrame, now: dt.datetime, max_age: dt.timedelta = MAX_AGE) -> DataFrame:
-    """Add the per-pair comparisons to joined fork pairs."""
-    new_latest = R.latest_release("releases")
-    old_latest = R.latest_release("old_releases")
-    added = R.added_releases("releases", "old_releases")
-    return (matched
-            .withColumn("commit_changed", ~F.col("commit").eqNullSafe(F.col("old_commit")))
-            .withColumn("new_latest", new_latest)
-            .withColumn("old_latest", old_latest)
-            .withColumn("latest_changed", F.col("new_latest").isNull()
-                        | ~F.col("new_latest").eqNullSafe(F.col("old_latest")))
-            .withColumn("added", added)
-            .withColumn("recent", R.younger_than("added", now, max_age))
-            .withColumn("release_reported", F.col("latest_changed") & (F.size("recent") > 0)))
-
-
 def _shown(release: Column) -> Column:
     """The release fields a digest shows: id, title and date."""
     return F.struct(release["id"].alias("id"), release["title"].alias("title"), release["date"].alias("date"))
