@@ -81,11 +81,6 @@ def file_list(files) -> Column:
     return F.coalesce(F.array_join(col, ", ", ""), F.lit(""))
 
 
-def contains_ci(c, needle: str) -> Column:
-    """Case-insensitive literal containment; null reads as empty text."""
-    return F.contains(F.lower(_text(c)), F.lower(F.lit(needle)))
-
-
 def collated(c) -> Column:
     """Sort key under the Unicode root collation: ``a A á b B``."""
     col = F.col(c) if isinstance(c, str) else c

@@ -11,7 +11,7 @@ from forkline import schemas
 from forkline.operators import diff as D
 from forkline.operators import digest as G
 from forkline.operators import history as H
-from forkline.operators.snapshots import latest_pairs, version_gate as gate
+from forkline.operators.snapshots import version_gate as gate
 from forkline.plans import AS_OF, MAX_AGE
 from forkline.session import job_folder
 from forkline.sources import writers as W
@@ -198,7 +198,3 @@ def selection_changes(spark: SparkSession, root: str, use_endorsed: bool = True)
     """Plugins whose shown fork changed between consecutive snapshots, and whether endorsement chose it."""
     t = Tables(spark, root)
     return H.selection_changes(t.snapshots, t.plugins, t.forks, use_endorsed)
-
-
-def newest_pairs(spark: SparkSession, root: str) -> DataFrame:
-    return latest_pairs(Tables(spark, root).snapshots)
