@@ -304,11 +304,38 @@ def sort_keys(keys: Sequence[tuple[str, str]], text_columns: Sequence[str]) -> l
 _TEXT_COLUMNS = ["name", "original_author", "description", "fork_author", "commit_message", "release_title"]
 
 
+def sort_rows(df: DataFrame, keys: Sequence[tuple[str, str]], group_cols: Sequence[str],
+              default_order: Sequence[Column], text_columns: Sequence[str] = ()) -> DataFrame:
+    """Add ``rank`` (0, 1, ... per group): the user keys first, then the
+    default order, which must end in a unique key of the group."""
+    order = sort_keys(keys, text_columns) + list(default_order)
+    ranked = number_within(df, list(group_cols), order)
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
+
+
 def sort_view(view: DataFrame, keys: Sequence[tuple[str, str]]) -> DataFrame:
     """Rank each catalog's rows by the user keys, then name and plugin_pos."""
-    order = sort_keys(keys, _TEXT_COLUMNS) + [X.collated("name").asc_nulls_first(), F.col("plugin_pos").asc()]
-    ranked = number_within(view, ["catalog_id"], order)
-    return ranked.withColumn("rank", F.col("rank").cast("int"))
+    return sort_rows(view, keys, ["catalog_id"],
+                     [X.collated("name").asc_nulls_first(), F.col("plugin_pos").asc()], _TEXT_COLUMNS)
+
+
+_FORK_TEXT_COLUMNS = ["author", "name", "repo_url", "commit_message", "release_title", "release_url"]
+
+
+def sort_forks(detail: DataFrame, keys: Sequence[tuple[str, str]]) -> DataFrame:
+    """Rank the fork detail view (:func:`plugin_forks`) of each catalog by the
+    user keys, then the default fork order: author, then fork_pos."""
+    return sort_rows(detail, keys, ["catalog_id"],
+                     [X.collated("author").asc_nulls_first(), F.col("fork_pos").asc()], _FORK_TEXT_COLUMNS)
+
+
+def sort_releases(history: DataFrame, key: tuple[str, str] | None = None) -> DataFrame:
+    """Rank each fork's releases (:func:`release_history`) by one user key,
+    then stored order.  File lists are not sortable."""
+    if key is not None and key[0] == "files":
+        raise ValueError("releases cannot be sorted by their files")
+    return sort_rows(history, [key] if key else [], ["catalog_id", "plugin_pos", "fork_pos"],
+                     [F.col("release_pos").asc()], ["id", "title", "url", "description"])
 
 
 def first_per_key(plugins: DataFrame) -> DataFrame:

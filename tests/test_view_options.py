@@ -67,3 +67,42 @@ def test_user_sort_puts_nulls_first_ascending_and_last_descending(view):
 def test_default_order_breaks_ties_by_name_then_position(view):
     rows = V.sort_view(view, []).collect()
     assert [r.plugin_pos for r in sorted(rows, key=lambda r: r.rank)] == [3, 4, 2, 0, 1]
+
+
+def test_fork_list_sorts_on_several_columns_then_author_and_position(spark):
+    # made-up fork detail rows of one catalog
+    rows = [("c", 0, "bo", "x", "fix"), ("c", 1, "ann", "y", "fix"), ("c", 2, "Ann", "z", "add"),
+            ("c", 3, "ann", "w", None)]
+    detail = spark.createDataFrame(rows, "catalog_id string, fork_pos int, author string, name string, "
+                                         "commit_message string")
+    by_default = sorted(V.sort_forks(detail, []).collect(), key=lambda r: r.rank)
+    assert [r.fork_pos for r in by_default] == [1, 3, 2, 0]
+    by_message = sorted(V.sort_forks(detail, [("commit_message", "desc"), ("name", "asc")]).collect(),
+                        key=lambda r: r.rank)
+    assert [r.fork_pos for r in by_message] == [0, 1, 2, 3]
+    by_name = sorted(V.sort_forks(detail, [("name", "desc")]).collect(), key=lambda r: r.rank)
+    assert [r.fork_pos for r in by_name] == [2, 1, 0, 3]
+
+
+def test_release_list_sorts_on_one_column_and_never_on_files(spark):
+    rows = [("c", 0, 0, 0, "v2", "b"), ("c", 0, 0, 1, "v1", "a"), ("c", 0, 0, 2, "v3", None),
+            ("c", 0, 1, 0, "v9", "z")]
+    history = spark.createDataFrame(rows, "catalog_id string, plugin_pos int, fork_pos int, release_pos int, "
+                                          "id string, title string")
+    stored = sorted(V.sort_releases(history).collect(), key=lambda r: (r.fork_pos, r.rank))
+    assert [(r.fork_pos, r.release_pos, r.rank) for r in stored] == [(0, 0, 0), (0, 1, 1), (0, 2, 2), (1, 0, 0)]
+    by_title = sorted(V.sort_releases(history, ("title", "asc")).collect(), key=lambda r: (r.fork_pos, r.rank))
+    assert [r.release_pos for r in by_title if r.fork_pos == 0] == [2, 1, 0]
+    with pytest.raises(ValueError):
+        V.sort_releases(history, ("files", "asc"))
+
+
+def test_catalog_can_skip_the_endorsement_rule(spark):
+    from builders import at, commit, fork, frames, header, plugin
+
+    # made-up plugin whose endorsed author's fork is older than another fork
+    s, p, f = frames(spark, [header("s", at(1))], [plugin("s", 0, "P", endorsed="old")],
+                     [fork("s", 0, 0, "old", "t", head=commit("h1", at(30))),
+                      fork("s", 0, 1, "new", "t", head=commit("h2", at(2)))])
+    assert V.catalog_view(s, p, f).collect()[0].fork_author == "old"
+    assert V.catalog_view(s, p, f, use_endorsed=False).collect()[0].fork_author == "new"
