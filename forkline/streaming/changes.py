@@ -4,7 +4,8 @@ Snapshot headers arrive as a stream.  Per catalog, an arrival is accepted
 when its model version is "1" and it is newer than every snapshot accepted
 before it; late, repeated and wrong-version arrivals are set aside.  Each
 accepted snapshot after the first is compared with the previously accepted
-one using exactly the batch diff rules, and the reported forks are stored.
+one using exactly the batch diff rules; the reported forks are stored, and
+so are the digest messages of each compared snapshot.
 
 State is the log of accepted headers, one partition per micro-batch.  A
 snapshot's forks are not state: they are read from the forks table when the
@@ -22,10 +23,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from forkline import schemas
 from forkline.operators import diff as D
+from forkline.operators import digest as G
 from forkline.operators.snapshots import EXPECTED_MODEL_VERSION
 from forkline.plans import AS_OF, MAX_AGE
-from forkline.session import job_folder
+from forkline.session import job_folder, materialize
+from forkline.sources import writers as W
 from forkline.sources.tables import Tables
 from forkline.streaming.source import arrival_order, batch_log, header_stream, write_batch
 
@@ -72,14 +76,20 @@ def accepted_pairs(batch_accepted: DataFrame, prior_accepted: DataFrame | None)
 
 
 def process_batch(batch: DataFrame, batch_id: int, forks: DataFrame, out: str, now: dt.datetime,
-                  max_age: dt.timedelta) -> None:
+                  max_age: dt.timedelta, plugins: DataFrame | None = None, header: str = G.DEFAULT_HEADER,
+                  footer: str = G.DEFAULT_FOOTER) -> None:
     spark = batch.sparkSession
     prior = batch_log(spark, f"{out}/accepted", batch_id)
     marked = accept_arrivals(batch, prior).checkpoint(eager=True)
     accepted = marked.where("accepted").select("catalog_id", "snapshot_id", "updated", "model_version")
     pairs = D.accept_pairs(accepted_pairs(accepted, prior), forks)
-    reported = D.as_diff_rows(D.diff_pairs(pairs, forks, now, max_age))
-    write_batch(reported, f"{out}/changes", batch_id)
+    reported = materialize(D.diff_pairs(pairs, forks, now, max_age))
+    write_batch(D.as_diff_rows(reported), f"{out}/changes", batch_id)
+    if plugins is not None:
+        # The digest of each compared snapshot goes to the outbox, one
+        # partition per snapshot, so a replayed batch rewrites its own.
+        ordered = G.order_digest(G.attach_plugin(reported, plugins))
+        W.write_outbox(G.digest_messages(G.change_digest(ordered), header, footer), f"{out}/outbox")
     write_batch(marked.where(~F.col("accepted")).select("catalog_id", "snapshot_id", "updated", "model_version",
                                                        "set_aside"), f"{out}/set_aside", batch_id)
     write_batch(accepted, f"{out}/accepted", batch_id)
@@ -87,15 +97,22 @@ def process_batch(batch: DataFrame, batch_id: int, forks: DataFrame, out: str, n
 
 def start(spark: SparkSession, source: str, forks: DataFrame, out: str, checkpoint: str,
           now: dt.datetime = AS_OF, max_age: dt.timedelta = MAX_AGE, file_glob: str = "snapshots.parquet",
-          available_now: bool = True, max_files_per_trigger: int | None = None):
-    """Start the stream; returns the running query."""
+          available_now: bool = True, max_files_per_trigger: int | None = None,
+          plugins: DataFrame | None = None):
+    """Start the stream; returns the running query.  With ``plugins`` the
+    digest messages of every compared snapshot are stored under ``out/outbox``."""
     stream = header_stream(spark, source, file_glob, max_files_per_trigger)
     writer = (stream.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, b: process_batch(df, b, forks, out, now, max_age)))
+              .foreachBatch(lambda df, b: process_batch(df, b, forks, out, now, max_age, plugins)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def read_outbox(spark: SparkSession, out: str) -> DataFrame:
+    """Digest messages stored by the stream, keyed by (snapshot_id, batch_no)."""
+    return W.read_partitioned(spark, f"{out}/outbox", schemas.OUTBOX)
+
+
 def read_changes(spark: SparkSession, out: str) -> DataFrame:
     """All reported rows stored by the stream."""
     try:
@@ -109,6 +126,7 @@ def stream_changes(spark: SparkSession, root: str, out: str | None = None, now:
     """Run the stream over the landed snapshot headers until caught up and
     return everything it reported."""
     folder = out or job_folder(spark, "stream_changes")
-    q = start(spark, root, Tables(spark, root).forks, folder, f"{folder}/_checkpoint", now, max_age)
+    t = Tables(spark, root)
+    q = start(spark, root, t.forks, folder, f"{folder}/_checkpoint", now, max_age, plugins=t.plugins)
     q.awaitTermination()
     return read_changes(spark, folder)

@@ -79,6 +79,22 @@ def test_stream_equals_hand_accepted_pairs_diffed_in_batch(spark, scratch, table
     assert got.count() > 0 or table_set == "odd"
 
 
+def test_stream_stores_the_digest_messages_of_every_compared_snapshot(spark, scratch):
+    from forkline.operators import digest as G
+
+    root = os.path.join(data_dir(), "sf0.01")
+    out = os.path.join(scratch, "out")
+    SCH.stream_changes(spark, root, out=out, now=NOW)
+    t = Tables(spark, root)
+    pairs = spark.createDataFrame(accepted_pairs_by_hand(header_rows(os.path.join(root, "snapshots.parquet"))),
+                                  "catalog_id string, snapshot_id string, old_snapshot_id string, passes boolean")
+    reported = D.diff_pairs(D.accept_pairs(pairs, t.forks), t.forks, NOW, MAX_AGE)
+    want = G.digest_messages(G.change_digest(G.order_digest(G.attach_plugin(reported, t.plugins))))
+    got = SCH.read_outbox(spark, out)
+    assert got.count() > 0
+    assert oracle.rows_of_spark(got) == oracle.rows_of_spark(want.select(*got.columns))
+
+
 def test_restart_with_new_files_loses_and_doubles_nothing(spark, scratch):
     root = os.path.join(data_dir(), "sf0.01")
     source = os.path.join(scratch, "source")
