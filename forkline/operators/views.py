@@ -419,6 +419,34 @@ def release_cadence(snapshots: DataFrame, forks: DataFrame, now: dt.datetime) ->
         ((F.lit(R._micros(now)) - last).cast("double") / F.lit(_DAY_MICROS)).alias("days_since_latest"))
 
 
+def release_assets(snapshots: DataFrame, forks: DataFrame) -> DataFrame:
+    """Per plugin of each catalog's newest snapshot with at least one
+    release: releases across its forks, releases with no files, distinct
+    file names, and file names found in releases of two or more of its forks.
+
+    Only release ids and file lists are read.  Counts are partial
+    aggregations keyed by plugin, or by (plugin, file name), so a plugin with
+    very many forks is combined in parallel before each shuffle.
+    """
+    keep = restrict_to(latest_snapshots(snapshots))
+    rel = keep(forks.select("snapshot_id", "catalog_id", "plugin_pos", "fork_pos",
+                            _release_fields("id", "files").alias("rels")))
+    r = rel.select("snapshot_id", "catalog_id", "plugin_pos", "fork_pos", F.explode("rels").alias("r"))
+    per_plugin = r.groupBy("snapshot_id", "catalog_id", "plugin_pos").agg(
+        F.count(F.lit(1)).alias("releases"),
+        F.sum((F.coalesce(F.size("r.files"), F.lit(0)) <= 0).cast("long")).alias("releases_without_files"))
+    files = (r.select("snapshot_id", "plugin_pos", "fork_pos", F.explode("r.files").alias("file"))
+             .where(F.col("file").isNotNull())
+             .groupBy("snapshot_id", "plugin_pos", "file").agg(F.countDistinct("fork_pos").alias("forks")))
+    per_file = files.groupBy("snapshot_id", "plugin_pos").agg(
+        F.count(F.lit(1)).alias("file_names"), F.sum((F.col("forks") >= 2).cast("long")).alias("shared_file_names"))
+    out = per_plugin.join(per_file, ["snapshot_id", "plugin_pos"], "left")
+    zero = F.lit(0).cast("long")
+    return out.select("catalog_id", "plugin_pos", "releases", "releases_without_files",
+                      F.coalesce(F.col("file_names"), zero).alias("file_names"),
+                      F.coalesce(F.col("shared_file_names"), zero).alias("shared_file_names"))
+
+
 def endorsement_audit(snapshots: DataFrame, plugins: DataFrame, forks: DataFrame) -> DataFrame:
     """Plugins of each newest snapshot whose endorsed author matches no fork
     author exactly, so selection falls back to the freshest fork."""

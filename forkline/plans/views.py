@@ -112,3 +112,10 @@ def release_cadence(spark: SparkSession, root: str, now: dt.datetime = AS_OF) ->
     how long ago it last did: a way to spot abandoned forks."""
     t = Tables(spark, root)
     return V.release_cadence(t.snapshots, t.forks, now)
+
+
+def release_assets(spark: SparkSession, root: str) -> DataFrame:
+    """Per plugin of each newest snapshot, releases without files and file
+    names shared by several forks: broken or copied uploads."""
+    t = Tables(spark, root)
+    return V.release_assets(t.snapshots, t.forks)
