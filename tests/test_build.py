@@ -61,3 +61,33 @@ def test_incremental_build_rebuilds_nothing_when_nothing_changed(spark, scratch)
         assert r.snapshot_id == first[catalog_id].snapshot_id
     stored = spark.read.parquet(os.path.join(scratch, "snapshots"))
     assert stored.where(F.col("snapshot_id").contains("2025-07-10")).count() == 0
+
+
+def test_incremental_build_rebuilds_only_the_catalog_whose_upstream_moved(spark, scratch):
+    source = os.path.join(data_dir(), "sf0.01")
+    t = Tables(spark, source)
+    store = os.path.join(scratch, "store")
+    first = {r.catalog_id: r for r in builds.incremental_build(spark, source, store=store).collect()}
+    resolved = builds.resolve_heads(spark, source)
+    target = sorted(first)[0]
+    moved_repos = resolved.where(F.col("catalog_id") == target).select("repo_id").distinct()
+    other_repos = resolved.where(F.col("catalog_id") != target).select("repo_id").distinct()
+    only_target = moved_repos.join(other_repos, "repo_id", "left_anti")
+    assert only_target.count() > 0
+    # Upstream change made up for the test: every head of a repository listed
+    # only by the target catalog moves to that repository's oldest commit.
+    oldest = t.commits.groupBy("repo_id").agg(F.min_by("sha", F.struct("committed_at", "sha")).alias("oldest"))
+    branches = (t.branches.join(only_target.withColumn("moved", F.lit(True)), "repo_id", "left")
+                .join(oldest, "repo_id", "left")
+                .select("repo_id", "branch",
+                        F.when(F.col("moved") & F.col("oldest").isNotNull(), F.col("oldest"))
+                        .otherwise(F.col("head_sha")).alias("head_sha")))
+    moved_root = os.path.join(scratch, "moved")
+    branches.write.parquet(os.path.join(moved_root, "branches.parquet"))
+    for name in ["manifest_plugins", "manifest_repos", "repos", "commits", "releases", "snapshots", "plugins",
+                 "forks"]:
+        getattr(t, name).write.parquet(os.path.join(moved_root, f"{name}.parquet"))
+    later = dt.datetime(2025, 7, 10, tzinfo=UTC)
+    second = {r.catalog_id: r for r in builds.incremental_build(spark, moved_root, store=store, updated=later).collect()}
+    assert [c for c, r in second.items() if r.rebuilt] == [target]
+    assert second[target].snapshot_id != first[target].snapshot_id
