@@ -196,3 +196,22 @@ def test_documents_read_from_files_by_glob(spark, scratch):
         fh.write(MANIFEST)
     mp, mr = S.read_manifest_files(spark, os.path.join(scratch, "alpha.json"))
     assert mp.count() == 3 and mr.count() == 2
+
+
+@pytest.mark.parametrize("url, valid, reason", [
+    ("https://files.example/c/latest.json", True, None),
+    ("HTTP://FILES.EXAMPLE/latest.json", True, None),
+    ("  https://files.example/x.json  ", True, None),
+    ("https://user@files.example:8443/x.json", True, None),
+    ("ftp://files.example/x.json", False, "bad scheme"),
+    ("catalogs/c/latest.json", False, "not absolute"),
+    ("https:/files.example/x.json", False, "not absolute"),
+    ("https://", False, "not absolute"),
+    ("", False, "missing"),
+    (None, False, "missing"),
+])
+def test_source_urls_must_be_absolute_http_addresses(spark, url, valid, reason):
+    # made-up document locations, one per kind the checker meets
+    df = spark.createDataFrame([("p", url)], "path string, source_url string")
+    row = S.validate_source_urls(df).collect()[0]
+    assert (row.valid, row.reason) == (valid, reason)
