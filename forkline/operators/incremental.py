@@ -49,3 +49,44 @@ def changed_catalogs(built_plugins: DataFrame, built_forks: DataFrame, snapshots
 
 def keep_changed(df: DataFrame, changed: DataFrame) -> DataFrame:
     return df.join(changed.where("changed").select("catalog_id"), "catalog_id", "left_semi")
+
+
+DRIFT_ADDED = "added"
+DRIFT_DROPPED = "dropped"
+DRIFT_MOVED = "moved"
+DRIFT_HEAD = "head"
+DRIFT_RELEASES = "releases"
+DRIFT_HEAD_AND_RELEASES = "head_and_releases"
+
+
+def upstream_drift(manifest_plugins: DataFrame, built_forks: DataFrame, snapshots: DataFrame,
+                   forks: DataFrame) -> DataFrame:
+    """Forks whose fresh resolution differs from the newest snapshot of their
+    catalog, position by position: ``added`` (resolves now, absent from the
+    snapshot), ``dropped`` (in the snapshot, no longer resolves), ``moved``
+    (author, location or name differ), else ``head``, ``releases`` or
+    ``head_and_releases``.  Unchanged forks give no row.
+
+    This is the per-fork reason an incremental build rebuilds a catalog.  It
+    is one keyed full outer join; the snapshot side is cut to the newest
+    snapshots before it.
+    """
+    catalogs = manifest_plugins.select("catalog_id").distinct()
+    latest = latest_snapshots(snapshots).join(catalogs, "catalog_id", "left_semi")
+    key = ["catalog_id", "plugin_pos", "fork_pos"]
+    new = built_forks.select(*key, F.struct("author", "location", "name").alias("who"), F.col("commit").alias("head"),
+                             F.col("releases").alias("rels"), F.lit(True).alias("in_new"))
+    old = restrict_to(latest)(forks).select(
+        *key, F.struct("author", "location", "name").alias("old_who"), F.col("commit").alias("old_head"),
+        F.col("releases").alias("old_rels"), F.lit(True).alias("in_old"))
+    j = new.join(old, key, "full_outer").join(latest.select("catalog_id", "snapshot_id"), "catalog_id", "left")
+    head = ~F.col("head").eqNullSafe(F.col("old_head"))
+    rels = ~F.col("rels").eqNullSafe(F.col("old_rels"))
+    status = (F.when(F.col("in_old").isNull(), F.lit(DRIFT_ADDED))
+              .when(F.col("in_new").isNull(), F.lit(DRIFT_DROPPED))
+              .when(~F.col("who").eqNullSafe(F.col("old_who")), F.lit(DRIFT_MOVED))
+              .when(head & rels, F.lit(DRIFT_HEAD_AND_RELEASES))
+              .when(head, F.lit(DRIFT_HEAD))
+              .when(rels, F.lit(DRIFT_RELEASES)))
+    return (j.withColumn("status", status).where(F.col("status").isNotNull())
+            .select("catalog_id", "snapshot_id", "plugin_pos", "fork_pos", "status"))

@@ -152,6 +152,15 @@ def incremental_build(spark: SparkSession, root: str, store: str | None = None,
                     F.when(F.col("changed"), F.col("fork_count")).alias("fork_count")))
 
 
+def upstream_drift(spark: SparkSession, root: str, page_size: int = B.DEFAULT_PAGE_SIZE) -> DataFrame:
+    """Forks whose upstream data moved since their catalog's newest snapshot,
+    and how: what an incremental build would pick up, before running it."""
+    t = Tables(spark, root)
+    built = _listed(t.manifest_plugins,
+                    B.built_forks(t.manifest_repos, t.repos, t.branches, t.commits, t.releases, page_size))
+    return I.upstream_drift(t.manifest_plugins, built, t.snapshots, t.forks)
+
+
 def _stored(spark: SparkSession, folder: str):
     try:
         return (W.read_partitioned(spark, f"{folder}/snapshots", schemas.SNAPSHOTS),
