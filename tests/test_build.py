@@ -91,3 +91,29 @@ def test_incremental_build_rebuilds_only_the_catalog_whose_upstream_moved(spark,
     second = {r.catalog_id: r for r in builds.incremental_build(spark, moved_root, store=store, updated=later).collect()}
     assert [c for c, r in second.items() if r.rebuilt] == [target]
     assert second[target].snapshot_id != first[target].snapshot_id
+
+
+def test_upstream_drift_names_each_kind_of_change(spark):
+    from builders import at, commit, fork, frames, header, release
+    from forkline import schemas
+    from forkline.operators import incremental as I
+
+    # made-up newest snapshot and fresh resolution of one catalog, one fork per kind of change
+    rel = [release("v1", at(9))]
+    snap = [fork("s", 0, 0, "a", "same", releases=rel), fork("s", 0, 1, "b", "head", releases=rel),
+            fork("s", 0, 2, "c", "rels", releases=rel), fork("s", 0, 3, "d", "both", releases=rel),
+            fork("s", 0, 4, "e", "moved"), fork("s", 0, 5, "f", "gone")]
+    s, _, f = frames(spark, [header("s", at(5))], [], snap)
+    fresh = [("cat", 0, 0, "a", "a", "same", commit("h0", at(10)), rel),
+             ("cat", 0, 1, "b", "b", "head", commit("h9", at(1)), rel),
+             ("cat", 0, 2, "c", "c", "rels", commit("h0", at(10)), [release("v2", at(1))] + rel),
+             ("cat", 0, 3, "d", "d", "both", commit("h9", at(1)), []),
+             ("cat", 0, 4, "e", "elsewhere", "moved", commit("h0", at(10)), []),
+             ("cat", 0, 6, "g", "g", "new", commit("h0", at(10)), [])]
+    built = spark.createDataFrame(fresh, "catalog_id string, plugin_pos int, fork_pos int, author string, "
+                                         "location string, name string, "
+                                         f"commit {schemas.COMMIT.simpleString()}, "
+                                         f"releases array<{schemas.RELEASE.simpleString()}>")
+    manifest = spark.createDataFrame([("cat", 0, "P", None, None, None, True)], schemas.MANIFEST_PLUGINS)
+    got = {r.fork_pos: r.status for r in I.upstream_drift(manifest, built, s, f).collect()}
+    assert got == {1: "head", 2: "releases", 3: "head_and_releases", 4: "moved", 5: "dropped", 6: "added"}
