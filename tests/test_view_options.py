@@ -106,3 +106,23 @@ def test_catalog_can_skip_the_endorsement_rule(spark):
                       fork("s", 0, 1, "new", "t", head=commit("h2", at(2)))])
     assert V.catalog_view(s, p, f).collect()[0].fork_author == "old"
     assert V.catalog_view(s, p, f, use_endorsed=False).collect()[0].fork_author == "new"
+
+
+def test_release_cadence_median_gap_for_odd_and_even_counts(spark):
+    import datetime as dt
+
+    from builders import NOW, at, fork, frames, header, release
+
+    # made-up release dates, listed out of date order on purpose
+    odd = [release("a", at(10)), release("b", at(3)), release("c", at(9)), release("d", at(7))]  # gaps 1, 2, 4
+    even = [release("x", at(10)), release("y", at(9)), release("z", at(7))]  # gaps 1, 2
+    undated = [("u", "t", [], None, None)]
+    s, _, f = frames(spark, [header("s", at(1))], [],
+                     [fork("s", 0, 0, "p", "t", releases=odd), fork("s", 0, 1, "q", "t", releases=even),
+                      fork("s", 0, 2, "r", "t", releases=undated), fork("s", 0, 3, "w", "t")])
+    rows = {r.fork_pos: r for r in V.release_cadence(s, f, NOW).collect()}
+    assert (rows[0].release_count, rows[0].median_gap_days, rows[0].days_since_latest) == (4, 2.0, 3.0)
+    assert (rows[1].release_count, rows[1].median_gap_days) == (3, 1.5)
+    assert rows[1].first_release_date.astimezone(dt.timezone.utc) == at(10)
+    assert (rows[2].release_count, rows[2].median_gap_days, rows[2].latest_release_date) == (0, None, None)
+    assert (rows[3].release_count, rows[3].days_since_latest) == (0, None)
