@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkline.llm import mixing, packing
+from forkline.llm import mixing, packing, simhash
 from forkline.llm.tables import read
 
 
@@ -30,3 +30,9 @@ def pack_sequences(spark: SparkSession, folder: str, tokenizers: str | None = No
     """Where the ids of every document lie in training sequences, with a checksum of each piece."""
     pieces = packing.pack(read(spark, folder, "documents"), _vocabulary("word_bpe_49k.json", tokenizers))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the smallest id in its group of near duplicates."""
+    return simhash.group_documents(read(spark, folder, "documents")).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
