@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkline.llm import mixing, packing, simhash
+from forkline.llm import fertility, language, mixing, packing, quality, secrets, simhash
+from forkline.llm.ngrams import held_out
 from forkline.llm.tables import read
 
 
@@ -20,6 +21,15 @@ def _vocabulary(name: str, folder: str | None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _written(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def _count(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How often the mix takes every document, with its source's size and target in words."""
     return mixing.plan_mix(read(spark, folder, "documents")).select(
@@ -36,3 +46,40 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint and the smallest id in its group of near duplicates."""
     return simhash.group_documents(read(spark, folder, "documents")).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts and a digest of those that the base rules find, and all spans."""
+    base = [rule.kind for rule in secrets.BASE_RULES]
+    found = read(spark, folder, "documents").select("doc_id", secrets.find_secrets(F.col("text")).alias("found"))
+    spans = F.col("found")
+    return found.select(
+        "doc_id", *[_count(spans, kind).alias(f"n_{kind}") for kind in base],
+        F.sha2(_written(F.filter(spans, lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
+        _written(spans).alias("spans"))
+
+
+def tokenizer_fertility(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Which documents the quality rules keep, with the counts and token measures behind it."""
+    measured = read(spark, folder, "documents").select(
+        "doc_id", fertility.measure(F.col("text"), _vocabulary("piece_bpe_32k.model", tokenizers)).alias("m"))
+    m, failed = F.col("m"), fertility.base_failed(F.col("m"))
+    return measured.select(
+        "doc_id", "m.n_words", "m.word_chars", "m.n_symbols", "m.n_dup_lines", "m.n_repeat_words", failed.alias("base_failed"),
+        (~failed & fertility.fits(m)).alias("kept"), "m.script", "m.n_tokens", "m.byte_tokens", "m.entropy")
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score, learned from the labels of documents that aren't held out."""
+    docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
+    model = quality.train(quality.sample_features(docs, labels.filter(~held_out(F.col("doc_id"))), "quality"))
+    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), quality.score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def identify_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, learned from documents that aren't held out."""
+    docs = read(spark, folder, "documents")
+    model = language.fit(docs.filter(~held_out(F.col("doc_id"))))
+    found = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), language.predict(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected")
