@@ -18,6 +18,7 @@ no pieces.  Other columns of the input are ignored.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from itertools import chain
 
@@ -38,60 +39,69 @@ _TOKENS = "doc_id long, slice long, before long, doc_tokens long, ids binary"
 _tables: dict[str, WordTable] = {}
 
 
-def word_tokens(tokenizer_file: str) -> WordTable:
-    """Token ids per word of a tokenizer that lower-cases texts and merges letters only with letters.
+#: A full stop or comma that closes a word and follows a letter or digit (ASCII or Latin-1).
+_CLOSING = re.compile(rb"[.,](?![^\x20\x09-\x0D])(?:(?<=[a-z0-9].)|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf].))", re.DOTALL)
 
-    White space parts words before tokens are merged, so words can be encoded
-    singly.  Case and a closing full stop or comma don't change the ids of the
-    rest, so each stem is encoded once for all of its spellings.
+
+def stems(text: bytes) -> list[bytes]:
+    """The words of ``text`` in lower case, with closing full stops and commas apart.
+
+    A tokenizer that lower-cases texts and merges letters only with letters
+    gives them the same ids as the text.  Special tokens are written as they
+    are, so a text that may hold one isn't changed.
     """
-    if tokenizer_file not in _tables:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+    return text.split() if b"<|" in text else _CLOSING.sub(rb" \g<0>", text.lower()).split()
+
 
-        tokenizer = Tokenizer.from_file(tokenizer_file)
+def stem_tokens(tokenizer_file: str) -> WordTable:
+    """Token ids per stem.
 
-        def encode(stems: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-            found = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in stems], add_special_tokens=False)
-            ids = [x.ids for x in found]
+    Lower-case Latin letters pass the tokenizer's normalisation and split
+    patterns unchanged, so these words go to its merges directly.
+    """
+    if tokenizer_file not in _tables:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+
+        whole, merges = Tokenizer.from_file(tokenizer_file), Tokenizer.from_file(tokenizer_file)
+        merges.normalizer = normalizers.Sequence([])
+        merges.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+
+        def encode(found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+            words = [w.decode("utf-8", "replace") for w in found]
+            lowered = [w.lower() for w in words]
+            plain = [w.isalpha() and max(w) < "\u0250" for w in lowered]
+            own = iter([x.ids for x in merges.encode_batch_fast([w for w, p in zip(lowered, plain) if p], add_special_tokens=False)])
+            rest = iter([x.ids for x in whole.encode_batch_fast([w for w, p in zip(words, plain) if not p], add_special_tokens=False)])
+            ids = [next(own) if p else next(rest) for p in plain]
             lengths = np.fromiter(map(len, ids), np.int64, len(ids))
             return lengths, np.fromiter(chain.from_iterable(ids), np.int32, int(lengths.sum()))
 
-        stems = WordTable(encode, limit=800_000)
-
-        def describe(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-            parts: list[bytes] = []
-            sizes = []
-            for word in words:
-                word = word if b"<|" in word else word.lower()
-                closed = word[-1:] in b".," and word[-2:-1].isalnum()
-                parts += (word[:-1], word[-1:]) if closed else (word,)
-                sizes.append(1 + closed)
-            values, lengths = stems.rows(stems.number(parts))
-            return np.add.reduceat(lengths, np.cumsum(sizes) - sizes), values
-
-        _tables[tokenizer_file] = WordTable(describe)
+        _tables[tokenizer_file] = WordTable(encode, limit=1_000_000)
     return _tables[tokenizer_file]
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID) -> DataFrame:
     """Each document's ids as little-endian 32-bit numbers, with the ids that its task saw before it."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, piece, before = word_tokens(tokenizer_file), TaskContext.get().partitionId(), 0
+        table, piece, before = stem_tokens(tokenizer_file), TaskContext.get().partitionId(), 0
         for batch in batches:
             doc_ids, texts = batch.column(0), batch.column(1).to_pylist()
             for start, stop in groups(texts):
-                ids, counts = [], []
-                for text in texts[start:stop]:
-                    own, _ = table.rows(table.number((text or b"").split()))
-                    ids.append(own.astype("<i4").tobytes() + end_id.to_bytes(4, "little"))
-                    counts.append(len(own) + 1)
-                ends = before + np.cumsum(counts)
+                words = [stems(text or b"") for text in texts[start:stop]]
+                ids, lengths = table.rows(table.number(list(chain.from_iterable(words))))
+                word_ends = np.cumsum([len(own) for own in words])
+                ends = np.concatenate(([0], np.cumsum(lengths)))[word_ends]
+                ids = np.insert(ids, ends, end_id).astype("<i4")
+                ends = ends + np.arange(1, len(ends) + 1)
+                counts = np.diff(ends, prepend=0)
+                offsets = np.concatenate(([0], ends * 4)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     doc_ids.slice(start, stop - start), pa.array(np.full(len(counts), piece)),
-                    pa.array(ends - counts), pa.array(counts, pa.int64()), pa.array(ids, pa.binary()),
+                    pa.array(before + ends - counts), pa.array(counts),
+                    pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(ids)]),
                 ], ["doc_id", "slice", "before", "doc_tokens", "ids"])
-                before = int(ends[-1])
+                before += int(ends[-1])
 
     return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
             .mapInArrow(encode, _TOKENS))
