@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkline.llm import fertility, language, mixing, packing, quality, secrets, simhash
+from forkline.llm import fertility, language, lines, mixing, neighbours, packing, pii, quality, secrets, simhash
 from forkline.llm.ngrams import held_out
 from forkline.llm.tables import read
 
@@ -83,3 +83,23 @@ def identify_language(spark: SparkSession, folder: str) -> DataFrame:
     model = language.fit(docs.filter(~held_out(F.col("doc_id"))))
     found = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), language.predict(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return neighbours.search(read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, neighbours=20)
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of what has a fixed format, and all spans."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    spans = F.col("spans")
+    return pii.find_personal_data(docs, pii.fit(docs)).select(
+        "doc_id", *[_count(spans, kind).alias(f"n_{kind}") for kind in pii.KINDS],
+        F.sha2(_written(F.filter(spans, lambda s: s["kind"].isin(*pii.KINDS))), 256).alias("base_sha256"),
+        _written(spans).alias("spans"))
+
+
+def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without lines that an earlier document or line has, exactly or but for one word."""
+    return lines.remove_repeated_lines(read(spark, folder, "documents"))
