@@ -78,8 +78,8 @@ def variants(lines: DataFrame) -> DataFrame:
             for number, words in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 count = len(words)
                 values = np.fromiter((xxhash.xxh64_intdigest(w.encode()) for w in words), np.uint64, count)
-                powers = np.cumprod(np.concatenate(([1], np.full(count, _FACTOR, np.uint64))).astype(np.uint64))
-                before = np.concatenate(([0], np.cumsum(values * powers[:-1]))).astype(np.uint64)
+                powers = np.cumprod(np.append(np.uint64(1), np.full(count, _FACTOR, np.uint64)))
+                before = np.append(np.uint64(0), np.cumsum(values * powers[:-1]))
                 # Words after the one left out move up by one place.
                 after = np.append(np.cumsum((values[1:] * powers[:-2])[::-1])[::-1], np.uint64(0))
                 found = np.append(before[-1:], before[:-1] + after).view(np.int64)
