@@ -22,7 +22,7 @@ date if there is such a column; all other columns stay as they are.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +45,11 @@ def _order() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key", "place")
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often ``use`` needs it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _halves(words: Column) -> Column:
     """Hashes of the first and second halves of a line, cut as for its own length and for one word less."""
     count, halves = F.size(words), []
@@ -129,7 +134,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """The places of repeated lines per document: ``doc_id``, ``text_key``, ``places``."""
     lines = explode_lines(docs)
     key = F.struct(F.xxhash64("line").alias("one"), F.xxhash64(F.lit(1), "line").alias("two"))
-    numbered = materialize(lines.select("doc_id", "text_key", "place", key.alias("key"), _halves(_words(F.col("line"))).alias("halves")))
+    numbered = materialize(lines.select("doc_id", "text_key", "place", key.alias("key"), _with(_words(F.col("line")), _halves).alias("halves")))
     first = materialize(numbered.groupBy("key").agg(F.min(_order()).alias("first"), F.max("halves").alias("halves")))
     halves = first.select("key", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low <> high")
@@ -151,10 +156,13 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without repeated lines in ``text``."""
     repeated = repeated_lines(docs).select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"), F.col("places").alias("__places"))
     joined = join_by_size(docs, repeated, docs["doc_id"].eqNullSafe(repeated["__id"]) & (F.xxhash64(docs["text"]) == repeated["__key"]), row_bytes=150)
-    lines = F.split(docs["text"], "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__places"))
-    text = F.when(F.col("__places").isNull(), docs["text"]).otherwise(
-        F.array_join(F.transform(kept, lambda place: F.get(lines, place)), "\n"))
-    changed = {"text": text} | ({"n_chars": F.when(F.col("__places").isNull(), docs["n_chars"]).otherwise(
-        F.length(text)).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
-    return joined.select(*[changed.get(c, docs[c]).alias(c) for c in docs.columns])
+    def without(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__places"))
+        return F.array_join(F.transform(kept, lambda place: F.get(lines, place)), "\n")
+
+    text = F.when(F.col("__places").isNull(), docs["text"]).otherwise(_with(F.split(docs["text"], "\n"), without))
+    cleaned = joined.select(*[(text if c == "text" else docs[c]).alias(c) for c in docs.columns], "__places")
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        cleaned = cleaned.withColumn("n_chars", F.when(F.col("__places").isNull(), F.col("n_chars")).otherwise(length))
+    return cleaned.drop("__places")
