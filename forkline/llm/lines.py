@@ -111,6 +111,10 @@ def near_repeats(lines: DataFrame) -> DataFrame:
     ``lines`` has distinct lines: ``number`` by order and ``words``.
     """
     keyed = materialize(variants(lines))
+    # Nearly all variants belong to one line only; the others are few enough to be joined.
+    shared = (keyed.groupBy("hash").agg(F.min("number").alias("low"), F.max("number").alias("high"))
+              .filter("low <> high").select(F.col("hash").alias("shared")))
+    keyed = materialize(join_by_size(keyed, shared, F.col("hash") == F.col("shared"), row_bytes=40, how="left_semi"))
     change = F.struct("hash", "size", "left_out")
     # A changed word: both lines leave out the word at the same place.
     changed = keyed.filter("left_out >= 0").groupBy(change.alias("key")).agg(F.min("number").alias("other"))
