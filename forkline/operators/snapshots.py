@@ -70,28 +70,19 @@ def only_snapshots(df: DataFrame, headers: DataFrame) -> DataFrame:
     return df.join(headers.select("snapshot_id"), "snapshot_id", "left_semi")
 
 
-# Most snapshot ids a restriction turns into a literal filter.
-MAX_LITERAL_IDS = 10_000
-
-
-def restrict_to(headers: DataFrame, max_ids: int = MAX_LITERAL_IDS) -> Callable[[DataFrame], DataFrame]:
+def restrict_to(headers: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A function keeping the rows of a table whose snapshot_id is one of
     ``headers``' ids.
 
-    Spark prunes partitions at run time only when the other side of a join
-    carries a selective filter, which a "newest snapshot per catalog"
-    aggregation does not.  So when at most ``max_ids`` snapshots are chosen,
-    their ids (a bounded list) are fetched and applied as a literal IN
-    filter: Spark pushes it into the scan, a table partitioned by
-    snapshot_id reads only those partitions, and Parquet skips row groups
-    by their statistics.  Beyond the bound the restriction is a left semi
-    join, which Spark broadcasts or shuffles as the sizes require.
+    A table partitioned by snapshot_id reads only the partitions of these
+    snapshots.  Spark prunes partitions at run time when the other side of a
+    join carries a filter that it takes to be selective; numbering the copies
+    of each id and keeping the first is one, at every number of snapshots.
     """
-    ids = [r.snapshot_id for r in headers.select("snapshot_id").where(F.col("snapshot_id").isNotNull())
-           .distinct().limit(max_ids + 1).collect()]
-    if len(ids) <= max_ids:
-        return lambda df: df.where(F.col("snapshot_id").isin(ids))
-    return lambda df: only_snapshots(df, headers).select(*df.columns)
+    copies = Window.partitionBy("snapshot_id").orderBy("snapshot_id")
+    ids = (headers.select("snapshot_id").withColumn("copy", F.row_number().over(copies))
+           .where("copy = 1").select("snapshot_id"))
+    return lambda df: only_snapshots(df, ids).select(*df.columns)
 
 
 def snapshot_sequence(snapshots: DataFrame) -> DataFrame:

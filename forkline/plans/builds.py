@@ -98,7 +98,7 @@ def write_build(spark: SparkSession, root: str, out: str, updated: dt.datetime =
     resolution = B.resolve_manifest(t.manifest_repos, t.repos, t.branches, t.commits, t.releases, page_size)
     resolution = resolution.withColumn("snapshot_id", B.snapshot_id_for(F.col("catalog_id"), updated))
     W.write_partitioned(resolution, f"{out}/resolution", cluster=["plugin_pos", "fork_pos"])
-    stage = spark.read.parquet(f"{out}/resolution")
+    stage = _of_build(spark.read.parquet(f"{out}/resolution"), updated)
     built = _listed(t.manifest_plugins, stage.where(F.col("failed_step").isNull())).select(
         *B.REPO_KEY, "author", F.col("owner").alias("location"), "name", "commit", "releases")
     headers, plugins, forks = B.build_snapshot_tables(t.manifest_plugins, built, updated)
@@ -112,13 +112,18 @@ def write_build(spark: SparkSession, root: str, out: str, updated: dt.datetime =
     W.write_partitioned(failed.unionByName(no_list), f"{out}/unresolved", cluster=["plugin_pos", "fork_pos"])
 
 
+def _of_build(rows: DataFrame, updated: dt.datetime) -> DataFrame:
+    """Rows of the build at ``updated``; a folder may hold earlier ones."""
+    return rows.where(F.col("snapshot_id") == B.snapshot_id_for(F.col("catalog_id"), updated))
+
+
 def build_snapshot(spark: SparkSession, root: str, out: str | None = None, updated: dt.datetime = AS_OF,
                    page_size: int = B.DEFAULT_PAGE_SIZE) -> DataFrame:
     """Build and store new snapshots; return the stored forks, flattened."""
     folder = out or job_folder(spark, "build")
     write_build(spark, root, folder, updated, page_size)
     forks = W.read_partitioned(spark, f"{folder}/forks", schemas.FORKS)
-    return B.build_rows(forks)
+    return B.build_rows(_of_build(forks, updated))
 
 
 def incremental_build(spark: SparkSession, root: str, store: str | None = None, updated: dt.datetime = AS_OF,
@@ -145,7 +150,7 @@ def incremental_build(spark: SparkSession, root: str, store: str | None = None,
     current = F.when(F.col("changed"), F.col("new_snapshot_id")).otherwise(F.col("previous_snapshot_id"))
     summary = changed.join(headers.select("catalog_id", F.col("snapshot_id").alias("new_snapshot_id")),
                            "catalog_id", "left").withColumn("snapshot_id", current)
-    written = (spark.read.parquet(f"{folder}/forks").groupBy("snapshot_id")
+    written = (W.read_partitioned(spark, f"{folder}/forks", schemas.FORKS).groupBy("snapshot_id")
                .agg(F.count(F.lit(1)).alias("fork_count")))
     return (summary.join(written, "snapshot_id", "left")
             .select("catalog_id", "previous_snapshot_id", F.col("changed").alias("rebuilt"), "snapshot_id",
@@ -180,7 +185,7 @@ def merge_commits(spark: SparkSession, root: str, target: str | None = None) ->
 
 
 def merge_releases(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Insert landed release rows the clean table lacks; one row per (repo_id, source_pos)."""
+    """Replace each landed repository's page of releases in the clean table; one row per (repo_id, source_pos)."""
     path = target or job_folder(spark, "clean_releases")
-    W.merge_by_key(Tables(spark, root).releases, path, ["repo_id", "source_pos"])
-    return spark.read.schema(schemas.RELEASES).parquet(path)
+    W.replace_pages(Tables(spark, root).releases, path, "repo_id", ["repo_id", "source_pos"])
+    return spark.read.schema(schemas.RELEASES).parquet(path).select(*schemas.RELEASES.names)

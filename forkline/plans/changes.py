@@ -11,6 +11,7 @@ from forkline import schemas
 from forkline.operators import diff as D
 from forkline.operators import digest as G
 from forkline.operators import history as H
+from forkline.operators.snapshots import consecutive_pairs
 from forkline.operators.snapshots import version_gate as gate
 from forkline.plans import AS_OF, MAX_AGE
 from forkline.session import job_folder
@@ -167,8 +168,8 @@ def write_outbox(spark: SparkSession, root: str, out: str | None = None, now: dt
                  max_age: dt.timedelta = MAX_AGE) -> DataFrame:
     """Store every digest's payloads in the outbox and return the stored rows."""
     path = out or job_folder(spark, "outbox")
-    W.write_outbox(digest_messages(spark, root, now, max_age), path)
-    return W.read_partitioned(spark, path, schemas.OUTBOX)
+    W.write_outbox(digest_messages(spark, root, now, max_age), path, consecutive_pairs(Tables(spark, root).snapshots))
+    return W.read_outbox(spark, path)
 
 
 def latest_digest_counts(spark: SparkSession, root: str, now: dt.datetime = AS_OF,

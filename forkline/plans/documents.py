@@ -69,5 +69,5 @@ def post_updates(spark: SparkSession, root: str, out: str | None = None, now: dt
     reported = D.diff_pairs(pairs, forks, now, max_age)
     ordered = G.order_digest(G.attach_plugin(reported, plugins))
     messages = G.digest_messages(G.change_digest(ordered), header, footer)
-    W.write_outbox(messages, f"{folder}/outbox")
-    return W.read_partitioned(spark, f"{folder}/outbox", schemas.OUTBOX)
+    W.write_outbox(messages, f"{folder}/outbox", latest_pairs(snapshots))
+    return W.read_outbox(spark, f"{folder}/outbox")

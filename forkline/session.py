@@ -20,6 +20,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.optimizer.dynamicPartitionPruning.reuseBroadcastOnly": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -42,11 +44,13 @@ def build_session(master: str = "local[*]", app_name: str = "forkline",
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the session-level settings the jobs rely on.
 
-    Timestamps are compared and formatted in UTC and reruns overwrite only the
-    partitions they write.
+    Timestamps are compared and formatted in UTC, reruns overwrite only the
+    partitions they write, and partitions are pruned by the result of a join's
+    other side even if that side isn't broadcast.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    spark.conf.set("spark.sql.optimizer.dynamicPartitionPruning.reuseBroadcastOnly", "false")
     return spark
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from forkline.session import prepare
+from forkline import schemas
+from forkline.session import materialize, prepare
 
 # Interchange timestamps: ISO-8601, UTC, six fraction digits.
 DOC_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -49,8 +50,10 @@ def write_snapshot_tables(headers: DataFrame, plugins: DataFrame, forks: DataFra
 
 
 def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a table written by :func:`write_partitioned` in its column order."""
-    return spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    """Read a table written by :func:`write_partitioned` in its column order.
+
+    The schema is given, so a table that was written without rows reads as empty."""
+    return spark.read.schema(schema).parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
 def snapshot_documents(snapshots: DataFrame, plugins: DataFrame, forks: DataFrame) -> DataFrame:
@@ -103,11 +106,25 @@ def write_documents(documents: DataFrame, folder: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_id").text(folder))
 
 
-def write_outbox(messages: DataFrame, path: str) -> None:
+def write_outbox(messages: DataFrame, path: str, compared: DataFrame | None = None) -> None:
     """Store message payloads keyed by (snapshot_id, batch_no); a rerun
-    replaces the partitions of the snapshots it writes."""
-    write_partitioned(messages.select("catalog_id", "snapshot_id", "batch_no", "payload"), path,
-                      cluster=["batch_no"])
+    replaces the partitions of the snapshots it writes.
+
+    ``compared`` lists the snapshots (``catalog_id``, ``snapshot_id``) that
+    were looked at.  Each gets a row without payload, so that a rerun which
+    finds nothing to report for one also replaces its earlier messages.
+    """
+    rows = messages.select("catalog_id", "snapshot_id", "batch_no", "payload")
+    if compared is not None:
+        rows = rows.unionByName(compared.select(
+            "catalog_id", "snapshot_id", F.lit(-1).cast(messages.schema["batch_no"].dataType).alias("batch_no"),
+            F.lit(None).cast("string").alias("payload")))
+    write_partitioned(rows, path, cluster=["batch_no"])
+
+
+def read_outbox(spark: SparkSession, path: str) -> DataFrame:
+    """The stored messages, without the rows that only record a comparison."""
+    return read_partitioned(spark, path, schemas.OUTBOX).where(F.col("payload").isNotNull())
 
 
 def _existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
@@ -129,3 +146,19 @@ def merge_by_key(incoming: DataFrame, path: str, keys: list[str]) -> None:
     if current is not None:
         fresh = fresh.join(current.select(*keys), keys, "left_anti")
     fresh.write.mode("append").parquet(path)
+
+
+def replace_pages(incoming: DataFrame, path: str, owner: str, keys: list[str], buckets: int = 64) -> None:
+    """Replace all rows of each ``owner`` that ``incoming`` has by its rows there.
+
+    Owners that ``incoming`` lacks keep their rows.  The table is partitioned
+    into ``buckets`` by owner.  The merged rows are stored before the buckets
+    are overwritten, because they are partly read from them.
+    """
+    fresh = incoming.dropDuplicates(keys)
+    current = _existing(incoming.sparkSession, path, incoming.schema)
+    if current is not None:
+        kept = current.select(*incoming.columns).join(incoming.select(owner).distinct(), owner, "left_anti")
+        fresh = fresh.unionByName(kept)
+    bucket = F.pmod(F.xxhash64(owner), F.lit(buckets)).cast("int")
+    write_partitioned(materialize(fresh.withColumn("bucket", bucket)), path, "bucket", cluster=keys)

@@ -94,22 +94,16 @@ def test_views_read_only_the_newest_snapshot_partitions(spark, scratch):
     t = Tables(spark, os.path.join(data_dir(), "sf0.001"))
     for name in ["snapshots", "plugins", "forks"]:
         W.write_partitioned(getattr(t, name).dropDuplicates(), os.path.join(scratch, f"{name}.parquet"))
-    df = views.catalog_view(spark, scratch)
-    leaves = df._jdf.queryExecution().sparkPlan().collectLeaves()
-    filters = [leaves.apply(i).partitionFilters().toString() for i in range(leaves.length())
-               if "FileSourceScan" in leaves.apply(i).getClass().getName()
-               and leaves.apply(i).relation().location().rootPaths().head().getName() == "forks.parquet"]
-    assert filters and all("snapshot_id" in f and " IN (" in f for f in filters), filters
-
-
-def test_restriction_beyond_the_literal_bound_is_a_semi_join_with_the_same_rows(spark):
-    import oracle
-    from forkline.operators.snapshots import latest_snapshots, restrict_to
-    from forkline.sources.tables import Tables
-
-    t = Tables(spark, os.path.join(data_dir(), "odd"))
-    latest = latest_snapshots(t.snapshots)
-    literal = restrict_to(latest)(t.forks)
-    joined = restrict_to(latest, max_ids=1)(t.forks)
-    assert "LeftSemi" in physical_plan(joined) and "LeftSemi" not in physical_plan(literal)
-    assert oracle.rows_of_spark(literal) == oracle.rows_of_spark(joined)
+    newest = t.snapshots.select("catalog_id").distinct().count()
+    stored = t.snapshots.select("snapshot_id").distinct().count()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = views.catalog_view(spark, scratch)
+        df.collect()
+        leaves = df._jdf.queryExecution().executedPlan().collectLeaves()
+        read = [leaves.apply(i).metrics().apply("numPartitions").value() for i in range(leaves.length())
+                if "FileSourceScan" in leaves.apply(i).getClass().getName()
+                and leaves.apply(i).relation().location().rootPaths().head().getName() == "forks.parquet"]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert read and max(read) <= newest < stored, (read, newest, stored)
