@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -48,15 +49,19 @@ class Centroids:
     weights: np.ndarray
 
 
+@cache
 def _table() -> WordTable:
-    return WordTable(lambda words: hashed_ngrams(words, NGRAM_SIZES), np.int64, limit=200_000)
+    """One table per worker, for all batches and tasks that it gets."""
+    return WordTable(lambda words: hashed_ngrams(words, NGRAM_SIZES), np.int64, limit=400_000)
 
 
 def counts(text: bytes, table: WordTable) -> np.ndarray:
     """How often each hashed n-gram occurs in the letters of a text, in lower case."""
     words, total = text.decode("utf-8", "replace").lower().encode().translate(_LETTERS).split(), np.zeros(FEATURES, np.int64)
     for start in range(0, len(words), CHUNK_WORDS):
-        total += np.bincount(table.rows(table.number(words[start:start + CHUNK_WORDS]))[0] % FEATURES, minlength=FEATURES)
+        distinct, often = np.unique(table.number(words[start:start + CHUNK_WORDS]), return_counts=True)
+        hashes, lengths = table.rows(distinct)
+        total += np.bincount(hashes % FEATURES, np.repeat(often, lengths), FEATURES).astype(np.int64)
     return total
 
 
