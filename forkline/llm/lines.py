@@ -28,8 +28,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from forkline.llm.tables import WORD_PATTERN, join_by_size
+from forkline.llm.words import groups
 from forkline.session import materialize
 
 MIN_WORDS = 8
@@ -50,20 +52,46 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _halves(words: Column) -> Column:
+def _halves(words: list[bytes]) -> list[int]:
     """Hashes of the first and second halves of a line, cut as for its own length and for one word less."""
-    count, halves = F.size(words), []
-    for shorter in (count, count - 1):
-        middle = F.floor(shorter / 2).cast("int")
-        halves.append(F.xxhash64(F.lit("first"), shorter, F.slice(words, F.lit(1), middle)))
-        halves.append(F.xxhash64(F.lit("second"), shorter, F.slice(words, count - (shorter - middle) + 1, shorter - middle)))
-    return F.when(count >= MIN_WORDS, F.array(*halves)).otherwise(F.expr("cast(array() as array<bigint>)"))
+    from xxhash import xxh64_intdigest as hashed
 
+    count = len(words)
+    if count < MIN_WORDS:
+        return []
+    middle, lower = count // 2, (count - 1) // 2
+    return [hashed(b" ".join(words[:middle]), 2 * count), hashed(b" ".join(words[middle:]), 2 * count + 1),
+            hashed(b" ".join(words[:lower]), 2 * count - 2), hashed(b" ".join(words[lower + 1:]), 2 * count - 1)]
 
-def explode_lines(docs: DataFrame) -> DataFrame:
-    """One row per line that has a word."""
-    return (docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
-            .filter(F.col("line").rlike(WORD_PATTERN)))
+
+def hash_lines(docs: DataFrame) -> DataFrame:
+    """One row per line that has a word: its document and ``place``, a 128-bit hash as ``key``, and its ``halves``."""
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from xxhash import xxh3_128_digest
+
+        for batch in batches:
+            texts = batch.column(2).cast(pa.binary()).to_pylist()
+            for start, end in groups(texts):
+                rows, places, keys, halves, ends = [], [], [], [], [0]
+                for row in range(start, end):
+                    for place, line in enumerate((texts[row] or b"").split(b"\n")):
+                        if words := line.split():
+                            rows.append(row)
+                            places.append(place)
+                            keys.append(xxh3_128_digest(line))
+                            halves += _halves(words)
+                            ends.append(len(halves))
+                one, two = np.frombuffer(b"".join(keys), np.int64).reshape(-1, 2).T
+                found = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(halves, np.uint64).view(np.int64)))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(rows, pa.int64())), batch.column(1).take(pa.array(rows, pa.int64())),
+                     pa.array(places, pa.int32()), pa.array(one.copy()), pa.array(two.copy()), found],
+                    ["doc_id", "text_key", "place", "one", "two", "halves"])
+
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    schema = T.StructType([texts.schema["doc_id"]]).add("text_key", "long").add("place", "integer").add("one", "long").add("two", "long")
+    schema.add("halves", T.ArrayType(T.LongType()))
+    return texts.mapInArrow(hashed, schema).select("doc_id", "text_key", "place", F.struct("one", "two").alias("key"), "halves")
 
 
 def variants(lines: DataFrame) -> DataFrame:
@@ -136,23 +164,26 @@ def near_repeats(lines: DataFrame) -> DataFrame:
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """The places of repeated lines per document: ``doc_id``, ``text_key``, ``places``."""
-    lines = explode_lines(docs)
-    key = F.struct(F.xxhash64("line").alias("one"), F.xxhash64(F.lit(1), "line").alias("two"))
-    numbered = materialize(lines.select("doc_id", "text_key", "place", key.alias("key"), _with(_words(F.col("line")), _halves).alias("halves")))
-    first = materialize(numbered.groupBy("key").agg(F.min(_order()).alias("first"), F.max("halves").alias("halves")))
+    hashed = materialize(hash_lines(docs))
+    first = materialize(hashed.groupBy("key").agg(F.min(_order()).alias("first"), F.count("*").alias("times"), F.max("halves").alias("halves")))
     halves = first.select("key", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low <> high")
-    suspects = halves.join(shared.select(F.struct("half").alias("wrapped")), F.struct("half") == F.col("wrapped"), "left_semi").select("key").distinct()
-    suspects = first.drop("halves").join(suspects, "key").select(F.col("key").alias("line_key"), "first")
-    texts = lines.select(_order().alias("order"), _words(F.col("line")).alias("words"))
-    found = join_by_size(texts, suspects, F.col("order") == F.col("first"), row_bytes=100, how="inner")
+    shared = halves.groupBy("half").agg(F.min("key.one").alias("low"), F.max("key.one").alias("high")).filter("low <> high")
+    shared = shared.select(F.struct("half").alias("wrapped"))
+    suspects = join_by_size(halves, shared, F.struct("half") == F.col("wrapped"), row_bytes=60, how="left_semi").select("key").distinct()
+    suspects = first.select("key", "first").join(suspects, "key").select(F.col("key").alias("line_key"), "first")
+    lines = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    found = join_by_size(lines, suspects, _order() == F.col("first"), row_bytes=100, how="inner")
+    found = materialize(found.select("first", "line_key", _words(F.col("line")).alias("words")))
     # Numbers in the order of lines, dense enough for a long: ranges of the order are numbered one after the other.
-    found = materialize(found.repartitionByRange("order").sortWithinPartitions("order")
+    found = materialize(found.repartitionByRange("first").sortWithinPartitions("first")
                         .select(F.monotonically_increasing_id().alias("number"), "line_key", "words"))
     near = near_repeats(found.select("number", "words"))
     near = found.join(near, "number").select(F.col("line_key").alias("key"), F.lit(True).alias("near"))
-    decided = first.drop("halves").join(near, "key", "left").select(F.struct("key").alias("wrapped"), "first", F.coalesce("near", F.lit(False)).alias("near"))
-    again = numbered.join(decided, F.struct("key") == F.col("wrapped")).filter(F.col("near") | (_order() != F.col("first")))
+    # Lines that occur once and are near no other stay as they are.
+    decided = (first.select("key", "first", "times").join(near, "key", "left").filter("near or times > 1")
+               .select(F.struct("key").alias("wrapped"), "first", F.coalesce("near", F.lit(False)).alias("near")))
+    again = join_by_size(hashed.drop("halves"), decided, F.struct("key") == F.col("wrapped"), row_bytes=100, how="inner")
+    again = again.filter(F.col("near") | (_order() != F.col("first")))
     return again.groupBy("doc_id", "text_key").agg(F.collect_set("place").alias("places"))
 
 
