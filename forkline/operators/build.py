@@ -52,10 +52,13 @@ def resolve_defaults(manifest_repos: DataFrame, repos: DataFrame) -> DataFrame:
     empty location stays empty), matched repo_id (null when none) and branch
     (manifest branch, else the repository's default)."""
     m = manifest_repos.withColumn("owner", _owner())
-    keyed = m.withColumn("owner_key", F.lower("owner")).withColumn("name_key", F.lower("name"))
-    joined = keyed.join(pick_repositories(repos), ["owner_key", "name_key"], "left")
-    return joined.withColumn("branch", F.coalesce(F.col("branch"), F.col("default_branch"))).drop(
-        "owner_key", "name_key")
+    # Joined on a struct: on the plain keys Spark would reuse their grouping, and
+    # then couldn't split the rows of a popular repository over tasks.
+    found = (pick_repositories(repos).where("owner_key is not null and name_key is not null")
+             .select(F.struct("owner_key", "name_key").alias("repository"), "repo_id", "default_branch"))
+    keyed = m.withColumn("repository", F.struct(F.lower("owner").alias("owner_key"), F.lower("name").alias("name_key")))
+    joined = keyed.join(found, "repository", "left")
+    return joined.withColumn("branch", F.coalesce(F.col("branch"), F.col("default_branch"))).drop("repository")
 
 
 def resolve_repositories(manifest_repos: DataFrame, repos: DataFrame) -> DataFrame:
@@ -110,7 +113,7 @@ def upstream_heads(keys: DataFrame, branches: DataFrame, commits: DataFrame) ->
     kb = keys.join(branches.select("repo_id", "branch", "head_sha"), ["repo_id", "branch"], "left")
     c = commits.select("repo_id", F.col("sha").alias("head_sha"), "message", "author_login", "author_name",
                        "committed_at")
-    kc = kb.join(c, ["repo_id", "head_sha"], "left").dropDuplicates(["repo_id", "branch"])
+    kc = kb.join(c, ["repo_id", "head_sha"], "left").dropDuplicates(["repo_id", "branch", "head_sha"])
     commit = F.when(F.col("committed_at").isNotNull(), F.struct(
         F.col("message").alias("message"), F.col("head_sha").alias("hash"),
         F.coalesce("author_login", "author_name").alias("author"), F.col("committed_at").alias("date")))
@@ -153,13 +156,38 @@ def attach_releases(manifest_repos: DataFrame, repos: DataFrame, releases: DataF
     from one page, in source order; empty lists when it has none."""
     r = resolve_repositories(manifest_repos, repos)
     lists = release_lists(releases, page_size)
-    j = r.join(lists, "repo_id", "left")
+    lists = lists.select(F.struct("repo_id").alias("repository"), "releases")
+    j = r.join(lists, F.struct("repo_id") == F.col("repository"), "left")
     rel = F.coalesce(F.col("releases"), F.array())
     return j.select(*REPO_KEY, "repo_id",
                     F.transform(rel, lambda x: x["id"]).cast("array<string>").alias("release_ids"),
                     F.transform(rel, lambda x: x["date"]).cast("array<timestamp>").alias("release_dates"))
 
 
+def fork_activity(manifest_repos: DataFrame, repos: DataFrame, commits: DataFrame, now: dt.datetime,
+                  window: dt.timedelta) -> DataFrame:
+    """For every listed fork whose repository is found: its commits, those
+    younger than ``window`` at ``now``, distinct authors and the last commit.
+
+    Commits are combined per author before they are per repository, so the
+    busiest repository is spread over tasks.
+    """
+    listed = resolve_repositories(manifest_repos, repos).select(*REPO_KEY, "repo_id")
+    per_author = (commits.join(listed.select("repo_id").distinct(), "repo_id", "left_semi")
+                  .select("repo_id", "sha", "committed_at", F.coalesce("author_login", "author_name").alias("author"))
+                  .dropDuplicates(["repo_id", "sha"])
+                  .groupBy("repo_id", "author")
+                  .agg(F.count("*").alias("commits"), F.count_if(F.col("committed_at") > F.lit(now - window)).alias("recent"),
+                       F.max("committed_at").alias("last")))
+    per_repo = per_author.groupBy("repo_id").agg(
+        F.sum("commits").alias("commits"), F.sum("recent").alias("recent_commits"),
+        F.count("author").alias("contributors"), F.max("last").alias("last_commit"))
+    per_repo = per_repo.select(F.struct("repo_id").alias("repository"), "commits", "recent_commits", "contributors", "last_commit")
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("commits", "recent_commits", "contributors")]
+    return listed.join(per_repo, F.struct("repo_id") == F.col("repository"), "left").select(
+        *REPO_KEY, "repo_id", *counts, "last_commit")
+
+
 def built_forks(manifest_repos: DataFrame, repos: DataFrame, branches: DataFrame, commits: DataFrame,
                 releases: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """Resolved forks in snapshot shape (author, location, name, commit, releases)."""

@@ -148,17 +148,21 @@ def join_for_diff(pairs: DataFrame, forks: DataFrame, how: str = "left") -> Data
     return new.join(old, _key_match(new, old), how).drop(old["old_snapshot_id"])
 
 
+def _added() -> Column:
+    """Of :func:`join_for_diff` rows, the new fork's releases whose id the old one lacks, first copy each."""
+    old_ids = F.coalesce(F.col("old_release_ids"), F.array().cast("array<string>"))
+    return R.first_per_id(F.filter("shown_releases", lambda r: ~F.exists(old_ids, lambda o: o.eqNullSafe(r["id"]))))
+
+
 def diff_flags(matched: DataFrame, now: dt.datetime, max_age: dt.timedelta = MAX_AGE) -> DataFrame:
     """The per-pair comparisons on :func:`join_for_diff` rows: ``commit_changed``,
     ``latest_changed``, ``added`` (new ids, first copy each), ``recent`` (added
     and younger than ``max_age``) and ``release_reported``."""
-    old_ids = F.coalesce(F.col("old_release_ids"), F.array().cast("array<string>"))
-    fresh = F.filter("shown_releases", lambda r: ~F.exists(old_ids, lambda o: o.eqNullSafe(r["id"])))
     return (matched
             .withColumn("commit_changed", ~F.col("commit").eqNullSafe(F.col("old_commit")))
             .withColumn("latest_changed", F.col("new_latest").isNull()
                         | ~F.col("new_latest").eqNullSafe(F.col("old_latest")))
-            .withColumn("added", R.first_per_id(fresh))
+            .withColumn("added", _added())
             .withColumn("recent", R.younger_than("added", now, max_age))
             .withColumn("release_reported", F.col("latest_changed") & (F.size("recent") > 0)))
 
@@ -191,28 +195,30 @@ def new_commits(snapshots: DataFrame, forks: DataFrame) -> DataFrame:
                     F.col("old_commit.hash").alias("old_hash")))
 
 
+def _matched_narrow(snapshots: DataFrame, forks: DataFrame) -> DataFrame:
+    return join_for_diff(consecutive_pairs(snapshots), forks, "inner")
+
+
 def latest_release_changed(snapshots: DataFrame, forks: DataFrame) -> DataFrame:
     """Per matched pair: both latest releases and whether the latest changed
     (or is absent in the new fork)."""
-    m = _matched(snapshots, forks)
-    nl = R.latest_release("releases")
-    ol = R.latest_release("old_releases")
-    return m.select(*PAIR_KEY, nl["id"].alias("new_latest_id"), ol["id"].alias("old_latest_id"),
-                    (nl.isNull() | ~nl.eqNullSafe(ol)).alias("changed"))
+    new, old = F.col("new_latest"), F.col("old_latest")
+    return _matched_narrow(snapshots, forks).select(
+        *PAIR_KEY, new["id"].alias("new_latest_id"), old["id"].alias("old_latest_id"),
+        (new.isNull() | ~new.eqNullSafe(old)).alias("changed"))
 
 
 def added_releases(snapshots: DataFrame, forks: DataFrame) -> DataFrame:
     """Per matched pair, ids of releases the old fork lacks (first copy per id),
     before any age filter; pairs with none are left out."""
-    m = _matched(snapshots, forks).withColumn("a", R.added_releases("releases", "old_releases"))
+    m = _matched_narrow(snapshots, forks).withColumn("a", _added())
     return m.where(F.size("a") > 0).select(*PAIR_KEY, R.ids("a").alias("added_ids"))
 
 
 def recent_releases(snapshots: DataFrame, forks: DataFrame, now: dt.datetime,
                     max_age: dt.timedelta = MAX_AGE) -> DataFrame:
     """Per matched pair, added releases younger than ``max_age`` at ``now``."""
-    m = _matched(snapshots, forks).withColumn(
-        "r", R.younger_than(R.added_releases("releases", "old_releases"), now, max_age))
+    m = _matched_narrow(snapshots, forks).withColumn("r", R.younger_than(_added(), now, max_age))
     return m.where(F.size("r") > 0).select(*PAIR_KEY, R.ids("r").alias("recent_ids"))
 
 

@@ -58,6 +58,36 @@ def fork_lifecycle(snapshots: DataFrame, forks: DataFrame) -> DataFrame:
         (F.col("last_seq") == F.col("newest_seq")).alias("listed_in_newest"))
 
 
+def fork_history(snapshots: DataFrame, forks: DataFrame) -> DataFrame:
+    """Periods during which a fork stayed the same: runs of consecutive
+    snapshots of a catalog that list it with equal location, head commit hash
+    and releases.  ``valid_to`` is null while the period lasts.
+
+    If a snapshot repeats a fork key, its first row counts.  Each row is
+    reduced to a digest of these fields before the shuffle, and a window holds
+    one row per snapshot of the catalog at most.
+    """
+    after = Window.partitionBy("catalog_id").orderBy("seq")
+    seq = snapshot_sequence(snapshots).select("catalog_id", "snapshot_id", "updated", "seq",
+                                              F.lead("updated").over(after).alias("next_updated"))
+    exact = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    state = F.struct("location", F.col("commit.hash").alias("commit_hash"), F.size("releases").alias("release_count"),
+                     F.sha2(F.to_json(F.struct("releases"), exact), 256).alias("releases_digest"))
+    listed = (forks.select("snapshot_id", "author", "name", F.struct("plugin_pos", "fork_pos").alias("place"), state.alias("state"))
+              .groupBy("snapshot_id", "author", "name").agg(F.min_by("state", "place").alias("state"))
+              .join(seq, "snapshot_id"))
+    key = ["catalog_id", "author", "name"]
+    w = Window.partitionBy(*key).orderBy("seq")
+    same = (F.lag("seq").over(w) == F.col("seq") - 1) & F.lag("state").over(w).eqNullSafe(F.col("state"))
+    runs = (listed.withColumn("starts", F.when(same, 0).otherwise(1))
+            .withColumn("period", F.sum("starts").over(w)))
+    first = F.min_by(F.struct("snapshot_id", "updated", "state"), "seq")
+    return (runs.groupBy(*key, "period")
+            .agg(first.alias("first"), F.max_by("next_updated", "seq").alias("valid_to"), F.count("*").alias("snapshots"))
+            .select(*key, F.col("first.snapshot_id").alias("first_snapshot_id"), F.col("first.updated").alias("valid_from"),
+                    "valid_to", "snapshots", "first.state.location", "first.state.commit_hash", "first.state.release_count"))
+
+
 def plugin_description_changes(snapshots: DataFrame, plugins: DataFrame) -> DataFrame:
     """Plugins whose description differs (null-safely) from the previous
     snapshot of their catalog, matched by exact name; when a name repeats

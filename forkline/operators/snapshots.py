@@ -56,6 +56,28 @@ def latest_pairs(snapshots: DataFrame) -> DataFrame:
             .select("catalog_id", "p.snapshot_id", "p.old_snapshot_id", "p.passes"))
 
 
+def pairs_apart(snapshots: DataFrame, distance: int) -> DataFrame:
+    """Per catalog, its newest snapshot and the one ``distance`` before it;
+    catalogs with too few snapshots have no pair."""
+    order = Window.partitionBy("catalog_id").orderBy(F.col("updated").desc(), F.col("snapshot_id").desc())
+    return (snapshots.select("snapshot_id", F.row_number().over(order).alias("age"),
+                             F.lead("snapshot_id", distance).over(order).alias("old_snapshot_id"))
+            .where("age = 1 and old_snapshot_id is not null").select("snapshot_id", "old_snapshot_id"))
+
+
+def gate_named_pairs(pairs: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Pairs (``snapshot_id``, ``old_snapshot_id``) with the new snapshot's
+    catalog, ``passes`` and, for those that don't pass, the ``reason``."""
+    new = snapshots.select("catalog_id", "snapshot_id", F.struct("model_version").alias("new"))
+    old = snapshots.select(F.col("snapshot_id").alias("old_snapshot_id"), F.struct("model_version").alias("old"))
+    reason = (F.when(F.col("new").isNull() | F.col("old").isNull(), F.lit("no document"))
+              .when((F.col("new.model_version") == EXPECTED_MODEL_VERSION)
+                    & (F.col("old.model_version") == EXPECTED_MODEL_VERSION), F.lit(None))
+              .otherwise(F.lit("model version")))
+    return (pairs.distinct().join(new, "snapshot_id", "left").join(old, "old_snapshot_id", "left")
+            .select("catalog_id", "snapshot_id", "old_snapshot_id", reason.isNull().alias("passes"), reason.alias("reason")))
+
+
 def latest_snapshots(snapshots: DataFrame) -> DataFrame:
     """The newest snapshot per catalog: greatest updated, then greatest id.
     The model version is not checked."""

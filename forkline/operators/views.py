@@ -338,6 +338,36 @@ def sort_releases(history: DataFrame, key: tuple[str, str] | None = None) -> Dat
                      [F.col("release_pos").asc()], ["id", "title", "url", "description"])
 
 
+def sorted_release_ids(releases: str, key: tuple[str, str]) -> Column:
+    """Ids of a fork's releases by title, date or description; ties stay in stored order."""
+    field, descending = key[0], key[1].lower().startswith("desc")
+    if field not in ("title", "date", "description"):
+        raise ValueError(f"releases cannot be sorted by {field}")
+
+    def item(release: Column, place: Column) -> Column:
+        value = release[field] if field == "date" else X.collated(release[field])
+        return F.struct(value.isNotNull().alias("known"), value.alias("value"),
+                        (-place if descending else place).alias("place"), release["id"].alias("id"))
+
+    items = F.array_sort(F.transform(releases, item))
+    return F.transform(F.reverse(items) if descending else items, lambda i: i["id"])
+
+
+def browse_forks(snapshots: DataFrame, forks: DataFrame, filters: Mapping[str, object],
+                 keys: Sequence[tuple[str, str]], release_sort: tuple[str, str]) -> DataFrame:
+    """The fork list of every plugin in each catalog's newest snapshot,
+    filtered, with ``rank`` by the user keys and each fork's release ids in
+    the order of ``release_sort``."""
+    f = restrict_to(latest_snapshots(snapshots))(forks)
+    rows = f.select("catalog_id", "plugin_pos", "fork_pos", "author", "name",
+                    F.col("commit.message").alias("commit_message"), F.col("commit.date").alias("commit_date"),
+                    R.latest_release_field("releases", "title").alias("release_title"),
+                    R.latest_release_field("releases", "date").alias("release_date"),
+                    sorted_release_ids("releases", release_sort).alias("release_ids"))
+    return sort_rows(filter_view(rows, filters), keys, ["catalog_id", "plugin_pos"],
+                     [X.collated("author").asc_nulls_first(), F.col("fork_pos").asc()], _FORK_TEXT_COLUMNS)
+
+
 def first_per_key(plugins: DataFrame) -> DataFrame:
     """Per snapshot and exact name, the first plugin and how many later ones repeat it."""
     return (plugins.groupBy("snapshot_id", "name")

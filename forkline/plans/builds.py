@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from forkline import schemas
 from forkline.operators import build as B
 from forkline.operators import incremental as I
-from forkline.plans import AS_OF
+from forkline.plans import AS_OF, MAX_AGE
 from forkline.session import job_folder
 from forkline.sources import writers as W
 from forkline.sources.tables import Tables
@@ -51,6 +51,12 @@ def attach_releases(spark: SparkSession, root: str, page_size: int = B.DEFAULT_P
     return B.attach_releases(t.manifest_repos, t.repos, t.releases, page_size)
 
 
+def fork_activity(spark: SparkSession, root: str, now: dt.datetime = AS_OF, window: dt.timedelta = MAX_AGE) -> DataFrame:
+    """How much, by how many and when last every listed fork's repository was committed to."""
+    t = Tables(spark, root)
+    return B.fork_activity(t.manifest_repos, t.repos, t.commits, now, window)
+
+
 def nest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     resolved = B.resolve_manifest(t.manifest_repos, t.repos, t.branches, t.commits)

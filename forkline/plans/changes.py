@@ -189,6 +189,12 @@ def fork_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     return H.fork_lifecycle(t.snapshots, t.forks)
 
 
+def fork_history(spark: SparkSession, root: str) -> DataFrame:
+    """Periods during which each fork stayed the same, to look up any past date."""
+    t = Tables(spark, root)
+    return H.fork_history(t.snapshots, t.forks)
+
+
 def plugin_description_changes(spark: SparkSession, root: str) -> DataFrame:
     """Plugin descriptions edited between consecutive snapshots of a catalog."""
     t = Tables(spark, root)

@@ -4,15 +4,17 @@ update job that turns documents into stored chat messages."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forkline import schemas
 from forkline.operators import diff as D
 from forkline.operators import digest as G
-from forkline.operators.snapshots import latest_pairs
+from forkline.operators.snapshots import gate_named_pairs, latest_pairs, pairs_apart
 from forkline.plans import AS_OF, MAX_AGE
-from forkline.session import job_folder
+from forkline.session import job_folder, materialize
 from forkline.sources import documents as S
 from forkline.sources import writers as W
 from forkline.sources.tables import Tables
@@ -71,3 +73,31 @@ def post_updates(spark: SparkSession, root: str, out: str | None = None, now: dt
     messages = G.digest_messages(G.change_digest(ordered), header, footer)
     W.write_outbox(messages, f"{folder}/outbox", latest_pairs(snapshots))
     return W.read_outbox(spark, f"{folder}/outbox")
+
+
+def compare_snapshots(spark: SparkSession, root: str, pairs: Sequence[tuple[str, str]] | None = None,
+                      out: str | None = None, now: dt.datetime = AS_OF, max_age: dt.timedelta = MAX_AGE,
+                      header: str = G.DEFAULT_HEADER, footer: str = G.DEFAULT_FOOTER) -> DataFrame:
+    """Compare snapshot documents that the user names, whatever came in between.
+
+    ``pairs`` lists (new, old) snapshot ids; by default each catalog's newest
+    document is compared with the second one before it.  Returns the reported
+    forks.  Pairs that can't be compared are listed with the reason under
+    ``out/rejected``.  Messages are stored under ``out/outbox``, with
+    ``<new>..<old>`` as their snapshot id.
+    """
+    folder = out or job_folder(spark, "compare_snapshots")
+    snapshots, plugins, forks = S.snapshot_tables(S.newest_documents(Tables(spark, root).catalog_docs))
+    chosen = (pairs_apart(snapshots, 2) if pairs is None
+              else spark.createDataFrame(list(pairs), "snapshot_id string, old_snapshot_id string"))
+    gated = materialize(gate_named_pairs(chosen, snapshots))
+    accepted = D.accept_pairs(gated, forks)
+    rejected = gated.join(accepted, ["snapshot_id", "old_snapshot_id"], "left_anti")
+    (rejected.select("snapshot_id", "old_snapshot_id", F.coalesce("reason", F.lit("repeated fork key")).alias("reason"))
+     .write.mode("overwrite").parquet(f"{folder}/rejected"))
+    reported = materialize(D.diff_pairs(accepted, forks, now, max_age))
+    pair_id = F.concat_ws("..", "snapshot_id", "old_snapshot_id")
+    ordered = G.order_digest(G.attach_plugin(reported, plugins).withColumn("snapshot_id", pair_id))
+    W.write_outbox(G.digest_messages(G.change_digest(ordered), header, footer), f"{folder}/outbox",
+                   accepted.withColumn("snapshot_id", pair_id))
+    return D.as_diff_rows(reported)

@@ -15,6 +15,8 @@ from forkline.sources.tables import Tables
 DEFAULT_PLUGIN = "SkinZoom"
 # Filters of the packaged filtered catalog: plugin name and fork author.
 DEFAULT_FILTERS = {"name": "stack", "fork_author": "Kav"}
+# Filters of the packaged fork list: repository name and head commit message.
+DEFAULT_FORK_FILTERS = {"name": "t", "commit_message": "re"}
 # Packaged column choice: fork author, commit message and release date.
 DEFAULT_MASK = V.Columns.FORK_AUTHOR | V.Columns.COMMIT_MESSAGE | V.Columns.RELEASE_DATE
 # Packaged user sort: newest commit first, then fork author.
@@ -83,6 +85,14 @@ def sort_view(spark: SparkSession, root: str, keys: Sequence[tuple[str, str]] =
     return ranked.select("catalog_id", "plugin_pos", "commit_date", "fork_author", "rank")
 
 
+def browse_forks(spark: SparkSession, root: str, filters: Mapping[str, object] | None = None,
+                 keys: Sequence[tuple[str, str]] = (("release_date", "desc"), ("author", "asc")),
+                 release_sort: tuple[str, str] = ("date", "desc")) -> DataFrame:
+    """Every plugin's fork list, filtered and sorted as the user asks."""
+    t = Tables(spark, root)
+    return V.browse_forks(t.snapshots, t.forks, DEFAULT_FORK_FILTERS if filters is None else filters, keys, release_sort)
+
+
 def first_per_key(spark: SparkSession, root: str) -> DataFrame:
     return V.first_per_key(Tables(spark, root).plugins)
 

@@ -112,6 +112,14 @@ SNAPSHOT_DOCS = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+CATALOG_DOCS = T.StructType([
+    T.StructField("fetch_id", T.LongType()),
+    T.StructField("catalog_id", T.StringType()),
+    T.StructField("snapshot_id", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("body", T.StringType()),
+])
+
 OUTBOX = T.StructType([
     T.StructField("catalog_id", T.StringType()),
     T.StructField("snapshot_id", T.StringType()),
@@ -130,6 +138,7 @@ TABLES = {
     "commits": COMMITS,
     "releases": RELEASES,
     "snapshot_docs": SNAPSHOT_DOCS,
+    "catalog_docs": CATALOG_DOCS,
 }
 
 # Interchange JSON.  Property names are the published PascalCase names and
