@@ -48,15 +48,6 @@ def first_per_id(releases) -> Column:
                                                 lambda p: p["id"].eqNullSafe(r["id"])))
 
 
-def added_releases(new_releases, old_releases) -> Column:
-    """Releases of the new list whose id the old list lacks, first copy per id,
-    in the new list's order."""
-    new = _col(new_releases)
-    old = F.coalesce(_col(old_releases), F.array())
-    fresh = F.filter(new, lambda r: ~F.exists(old, lambda o: o["id"].eqNullSafe(r["id"])))
-    return first_per_id(fresh)
-
-
 def younger_than(releases, now: dt.datetime, max_age: dt.timedelta) -> Column:
     """Releases dated strictly after ``now - max_age`` (future dates included,
     null dates dropped), compared in elapsed microseconds."""
