@@ -173,7 +173,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     suspects = first.select("key", "first").join(suspects, "key").select(F.col("key").alias("line_key"), "first")
     lines = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
     found = join_by_size(lines, suspects, _order() == F.col("first"), row_bytes=100, how="inner")
-    found = materialize(found.select("first", "line_key", _words(F.col("line")).alias("words")))
+    # A row that is there several times brings its lines as often; each line counts once.
+    found = materialize(found.select("first", "line_key", _words(F.col("line")).alias("words")).dropDuplicates(["line_key"]))
     # Numbers in the order of lines, dense enough for a long: ranges of the order are numbered one after the other.
     found = materialize(found.repartitionByRange("first").sortWithinPartitions("first")
                         .select(F.monotonically_increasing_id().alias("number"), "line_key", "words"))
