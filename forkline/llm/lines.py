@@ -191,7 +191,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without repeated lines in ``text``."""
     repeated = repeated_lines(docs).select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"), F.col("places").alias("__places"))
-    joined = join_by_size(docs, repeated, docs["doc_id"].eqNullSafe(repeated["__id"]) & (F.xxhash64(docs["text"]) == repeated["__key"]), row_bytes=150)
+    joined = join_by_size(docs, repeated, docs["doc_id"].eqNullSafe(repeated["__id"]) & (F.xxhash64(docs["text"]) == repeated["__key"]),
+                          row_bytes=150 + 4 * F.size("__places"))
     def without(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__places"))
         return F.array_join(F.transform(kept, lambda place: F.get(lines, place)), "\n")

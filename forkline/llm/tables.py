@@ -20,17 +20,18 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return prepare(spark).read.parquet(table_path(folder, name))
 
 
-def join_by_size(rows: DataFrame, side: DataFrame, condition: Column, row_bytes: int,
+def join_by_size(rows: DataFrame, side: DataFrame, condition: Column, row_bytes: int | Column,
                  how: str = "left", limit: int = BROADCAST_BYTES) -> DataFrame:
     """Join ``rows`` with ``side`` and keep ``rows`` in place while ``side`` is small.
 
-    ``side`` is stored and counted first.  Up to ``limit`` bytes (its rows
-    times ``row_bytes``) it is broadcast, so that long texts in ``rows`` need
+    ``side`` is stored and measured first.  Up to ``limit`` bytes (the sum of
+    ``row_bytes``, a column if rows differ in size) it is broadcast, so that long texts in ``rows`` need
     no shuffle and a hot key no extra care.  Beyond that, both sides are
     shuffled and Spark's skew-join handling splits hot keys.
     """
     side = materialize(side)
-    return rows.join(F.broadcast(side) if side.count() * row_bytes <= limit else side, condition, how)
+    size = side.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
+    return rows.join(F.broadcast(side) if size <= limit else side, condition, how)
 
 
 def unit_hash(*columns: Column | str) -> Column:
