@@ -101,7 +101,10 @@ def cluster(vectors: np.ndarray, count: int, rounds: int = 10) -> np.ndarray:
 
 
 def fit(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS, centroids: int = CENTROIDS) -> Centroids:
-    """Learn from ``text`` and ``lang``; about ``sample_texts`` of each language, chosen by a hash, are clustered."""
+    """Learn from ``text`` and ``lang``; about ``sample_texts`` of each language are clustered.
+
+    They are chosen by a hash of ``doc_id`` and text, so that copies of a text are drawn one by one.
+    """
     docs = docs.filter("lang is not null and text is not null")
     weights = rarity(docs)
     shares = docs.groupBy("lang").agg((F.lit(float(sample_texts)) / F.count("*")).alias("share"))
@@ -112,7 +115,7 @@ def fit(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS, centroids: int = CENT
             rows = [unit_vector(counts(text.as_py(), table), weights).astype("<f4").tobytes() for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], ["lang", "vector"])
 
-    sample = (docs.join(F.broadcast(shares), "lang").filter(unit_hash(F.lit(11), F.col("text")) < F.col("share"))
+    sample = (docs.join(F.broadcast(shares), "lang").filter(unit_hash(F.lit(11), "doc_id", "text") < F.col("share"))
               .select("lang", F.col("text").cast("binary")).mapInArrow(vectors, "lang string, vector binary").toPandas())
     found, languages, least = [np.zeros((0, FEATURES), np.float32)], [], []
     for language, own in sorted(sample.groupby("lang")["vector"]):
