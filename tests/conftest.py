@@ -12,11 +12,6 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 
 
-def data_dir() -> str:
-    """Folder holding the sf0.001, sf0.01, sf0.1 and odd table sets."""
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[*]", shuffle_partitions=8)

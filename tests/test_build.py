@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 import oracle
-from conftest import data_dir
+from landed import data_dir
 from forkline.plans import builds
 from forkline.sources.tables import Tables
 

@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 import oracle
-from conftest import data_dir
+from landed import data_dir
 from forkline import schemas
 from forkline.plans import documents
 from forkline.sources import documents as S

@@ -5,7 +5,7 @@ import json
 import os
 
 import oracle
-from conftest import data_dir
+from landed import data_dir
 from forkline.plans import changes, documents
 from forkline.sources import documents as S
 from forkline.sources.tables import Tables

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from conftest import data_dir
+from landed import data_dir
 from forkline.plans import builds, changes, documents, views
 
 # Jobs that store results return a read of what they wrote; their plans are

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from conftest import data_dir
+from landed import data_dir
 from forkline import schemas
 from forkline.plans import AS_OF, builds
 from forkline.sources import documents as S

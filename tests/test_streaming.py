@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 import oracle
 from builders import NOW
-from conftest import data_dir
+from landed import data_dir
 from forkline import schemas
 from forkline.operators import diff as D
 from forkline.operators import views as V
