@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forkline.llm.words import WordTable, groups
+from forkline.llm.words import WordTable, groups, shared_table
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -69,12 +69,12 @@ BANDS = {
 
 MEASURES = ("struct<n_words:bigint,word_chars:bigint,n_symbols:bigint,n_dup_lines:bigint,n_repeat_words:bigint,"
             "script:string,n_tokens:bigint,byte_tokens:bigint,entropy:double>")
-_tables: dict[str, tuple[WordTable, np.ndarray]] = {}
 
 
-def piece_tokens(vocabulary: str) -> tuple[WordTable, np.ndarray]:
-    """Token ids per word, and which ids stand for single bytes."""
-    if vocabulary not in _tables:
+class PieceTable(WordTable):
+    """Token ids per word, and which ids stand for single bytes (``single``)."""
+
+    def __init__(self, vocabulary: str):
         from sentencepiece import SentencePieceProcessor
 
         pieces = SentencePieceProcessor(model_file=vocabulary)
@@ -84,9 +84,8 @@ def piece_tokens(vocabulary: str) -> tuple[WordTable, np.ndarray]:
             lengths = np.fromiter(map(len, ids), np.int64, len(ids))
             return lengths, np.fromiter(chain.from_iterable(ids), np.int32, int(lengths.sum()))
 
-        single = np.array([pieces.is_byte(i) for i in range(pieces.get_piece_size())])
-        _tables[vocabulary] = WordTable(encode, limit=600_000), single
-    return _tables[vocabulary]
+        self.single = np.array([pieces.is_byte(i) for i in range(pieces.get_piece_size())])
+        super().__init__(encode)
 
 
 def repeated_words(numbers: np.ndarray, window: int = WINDOW_WORDS) -> int:
@@ -117,7 +116,8 @@ def measure(text: Column, vocabulary: str) -> Column:
     """Counts of words, lines and repeats and the token measures of every text; see :data:`MEASURES`."""
     @F.arrow_udf(MEASURES)
     def measures(texts: pa.Array) -> pa.Array:
-        table, single = piece_tokens(vocabulary)
+        table = shared_table(vocabulary, lambda: PieceTable(vocabulary))
+        single = table.single
         texts, rows = texts.to_pylist(), []
         for start, stop in groups(texts):
             words = [text.split() for text in texts[start:stop]]

@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 
 from forkline.llm.ngrams import hashed_ngrams
 from forkline.llm.tables import unit_hash
-from forkline.llm.words import WordTable
+from forkline.llm.words import WordTable, shared_table
 
 NGRAM_SIZES = (1, 2, 3)
 FEATURES = 1 << 12
@@ -49,10 +48,9 @@ class Centroids:
     weights: np.ndarray
 
 
-@cache
 def _table() -> WordTable:
     """One table per worker, for all batches and tasks that it gets."""
-    return WordTable(lambda words: hashed_ngrams(words, NGRAM_SIZES), np.int64, limit=400_000)
+    return shared_table(NGRAM_SIZES, lambda: WordTable(lambda words: hashed_ngrams(words, NGRAM_SIZES), np.int64))
 
 
 def counts(text: bytes, table: WordTable) -> np.ndarray:

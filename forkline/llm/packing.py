@@ -29,15 +29,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forkline.llm.tables import join_by_size
-from forkline.llm.words import WordTable, groups
+from forkline.llm.words import WordTable, groups, shared_table
 from forkline.session import job_folder
 
 WINDOW = 4096
 END_ID = 2
 
 _TOKENS = "doc_id long, slice long, before long, doc_tokens long, ids binary"
-_tables: dict[str, WordTable] = {}
-
 
 #: A full stop or comma that closes a word and follows a letter or digit (ASCII or Latin-1).
 _CLOSING = re.compile(rb"[.,](?![^\x20\x09-\x0D])(?:(?<=[a-z0-9].)|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf].))", re.DOTALL)
@@ -59,32 +57,31 @@ def stem_tokens(tokenizer_file: str) -> WordTable:
     Lower-case Latin letters pass the tokenizer's normalisation and split
     patterns unchanged, so these words go to its merges directly.
     """
-    if tokenizer_file not in _tables:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-        whole, merges = Tokenizer.from_file(tokenizer_file), Tokenizer.from_file(tokenizer_file)
-        merges.normalizer = normalizers.Sequence([])
-        merges.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    whole, merges = Tokenizer.from_file(tokenizer_file), Tokenizer.from_file(tokenizer_file)
+    merges.normalizer = normalizers.Sequence([])
+    merges.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
 
-        def encode(found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-            words = [w.decode("utf-8", "replace") for w in found]
-            lowered = [w.lower() for w in words]
-            plain = [w.isalpha() and max(w) < "\u0250" for w in lowered]
-            own = iter([x.ids for x in merges.encode_batch_fast([w for w, p in zip(lowered, plain) if p], add_special_tokens=False)])
-            rest = iter([x.ids for x in whole.encode_batch_fast([w for w, p in zip(words, plain) if not p], add_special_tokens=False)])
-            ids = [next(own) if p else next(rest) for p in plain]
-            lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-            return lengths, np.fromiter(chain.from_iterable(ids), np.int32, int(lengths.sum()))
+    def encode(found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        words = [w.decode("utf-8", "replace") for w in found]
+        lowered = [w.lower() for w in words]
+        plain = [w.isalpha() and max(w) < "\u0250" for w in lowered]
+        own = iter([x.ids for x in merges.encode_batch_fast([w for w, p in zip(lowered, plain) if p], add_special_tokens=False)])
+        rest = iter([x.ids for x in whole.encode_batch_fast([w for w, p in zip(words, plain) if not p], add_special_tokens=False)])
+        ids = [next(own) if p else next(rest) for p in plain]
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+        return lengths, np.fromiter(chain.from_iterable(ids), np.int32, int(lengths.sum()))
 
-        _tables[tokenizer_file] = WordTable(encode, limit=1_000_000)
-    return _tables[tokenizer_file]
+    return WordTable(encode)
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID) -> DataFrame:
     """Each document's ids as little-endian 32-bit numbers, with the ids that its task saw before it."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, piece, before = stem_tokens(tokenizer_file), TaskContext.get().partitionId(), 0
+        table = shared_table(tokenizer_file, lambda: stem_tokens(tokenizer_file))
+        piece, before = TaskContext.get().partitionId(), 0
         for batch in batches:
             doc_ids, texts = batch.column(0), batch.column(1).to_pylist()
             for start, stop in groups(texts):

@@ -62,7 +62,7 @@ def sample_features(docs: DataFrame, labels: DataFrame, label: str, most: int =
     chosen = known.filter(unit_hash(F.lit(7), F.col("id")) < share).dropDuplicates(["id"])
 
     def features(batches):
-        table = WordTable(lambda words: hashed_ngrams(words, NGRAM_SIZES), np.int64, limit=200_000)
+        table = WordTable(lambda words: hashed_ngrams(words, NGRAM_SIZES), np.int64)
         for batch in batches:
             rows = []
             for text in batch.column(1):

@@ -3,15 +3,24 @@
 Tokenising or hashing the n-grams of each word of a corpus costs far more than
 looking the word up.  :class:`WordTable` numbers the words a worker has seen
 and keeps a row of integers for each; texts become arrays of word numbers.
-The table only saves work: it is emptied when it holds ``limit`` words.
+The table only saves work: it is emptied when it takes more than ``most_bytes``.
+
+Spark keeps Python workers for later tasks, which may belong to another job.
+:func:`shared_table` lets tasks of one job go on with the same table, and a
+worker gives it back as soon as it works with another.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Hashable, Iterator
 
 import numpy as np
 
+#: Most memory of a table, in bytes.
+TABLE_BYTES = 64 << 20
+#: What a word takes besides its letters and its row.
+WORD_BYTES = 190
+
 
 class _Numbers(dict):
     """Word to number, given out in order of first sight."""
@@ -41,22 +50,24 @@ class WordTable:
     """Rows of integers for words; ``describe`` gets new words and returns (row lengths, all rows joined)."""
 
     def __init__(self, describe: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]],
-                 dtype=np.int32, limit: int = 400_000):
-        self.describe, self.dtype, self.limit = describe, dtype, limit
+                 dtype=np.int32, most_bytes: int = TABLE_BYTES):
+        self.describe, self.dtype, self.most_bytes = describe, dtype, most_bytes
         self.clear()
 
     def clear(self) -> None:
-        self.numbers = _Numbers()
+        self.numbers, self.bytes = _Numbers(), 0
         self.starts, self.lengths, self.values = _Column(np.int64), _Column(np.int64), _Column(self.dtype)
 
     def number(self, words: list[bytes]) -> np.ndarray:
         """The numbers of ``words``; they hold until the next call."""
-        if len(self.numbers) > self.limit:
+        if self.bytes > self.most_bytes:
             self.clear()
         known = len(self.numbers)
         found = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
         if len(self.numbers) > known:
-            lengths, values = self.describe(self._newest(len(self.numbers) - known))
+            new = self._newest(len(self.numbers) - known)
+            lengths, values = self.describe(new)
+            self.bytes += sum(map(len, new)) + len(new) * WORD_BYTES + values.nbytes
             self.starts.extend(self.values.used + np.cumsum(lengths) - lengths)
             self.lengths.extend(lengths)
             self.values.extend(values)
@@ -75,7 +86,18 @@ class WordTable:
         return self.values.values[places], lengths
 
 
-def groups(texts: list[bytes | None], most_bytes: int = 4 << 20) -> Iterator[tuple[int, int]]:
+_shared: dict[Hashable, WordTable] = {}
+
+
+def shared_table(purpose: Hashable, make: Callable[[], WordTable]) -> WordTable:
+    """This worker's table for ``purpose``, which replaces that of any other."""
+    if purpose not in _shared:
+        _shared.clear()
+        _shared[purpose] = make()
+    return _shared[purpose]
+
+
+def groups(texts: list[bytes | None], most_bytes: int = 2 << 20) -> Iterator[tuple[int, int]]:
     """Ranges of ``texts`` of about ``most_bytes`` at most; a longer text gets a range of its own."""
     start = size = 0
     for place, text in enumerate(texts):
