@@ -1,14 +1,14 @@
 """Line dedup: lines that repeat an earlier one, exactly or but for one word, are removed.
 
 The first document in order of id, and the first line in it, keeps a line.
-Lines of ``MIN_WORDS`` words or more are also removed if an earlier line differs
-by one word that was put in, left out or changed.
+A line is also removed if an earlier one that stays differs by one word that was
+put in, left out or changed, and the longer of both has ``MIN_WORDS`` words or more.
 
 Near repeats are found by their deletion neighbourhood.  Each line gives its
 own hash and those of all variants with one word left out; two lines within one
-edit share one of these.  Lines that share a hash are linked to the earliest of
-them only, so a template used by thousands of lines makes no pairs, and each
-link is verified on the words.
+edit share one of these.  Lines that share a hash are compared with the earliest
+of them only, so a template used by thousands of lines makes no pairs, and each
+variant is verified on the words.
 
 Most lines are like no other, and their variants would be many times the text.
 So variants are made only for lines that share a half with another line, as
@@ -57,11 +57,13 @@ def _halves(words: list[bytes]) -> list[int]:
     from xxhash import xxh64_intdigest as hashed
 
     count = len(words)
-    if count < MIN_WORDS:
+    if count < MIN_WORDS - 1:
         return []
     middle, lower = count // 2, (count - 1) // 2
-    return [hashed(b" ".join(words[:middle]), 2 * count), hashed(b" ".join(words[middle:]), 2 * count + 1),
-            hashed(b" ".join(words[:lower]), 2 * count - 2), hashed(b" ".join(words[lower + 1:]), 2 * count - 1)]
+    own = [hashed(b" ".join(words[:middle]), 2 * count), hashed(b" ".join(words[middle:]), 2 * count + 1)]
+    if count < MIN_WORDS:
+        return own
+    return own + [hashed(b" ".join(words[:lower]), 2 * count - 2), hashed(b" ".join(words[lower + 1:]), 2 * count - 1)]
 
 
 def hash_lines(docs: DataFrame) -> DataFrame:
@@ -95,7 +97,7 @@ def hash_lines(docs: DataFrame) -> DataFrame:
 
 
 def variants(lines: DataFrame) -> DataFrame:
-    """The hash of each line (``left_out`` -1) and of the line without each of its words.
+    """The hash of each line (``left_out`` -1) and, from ``MIN_WORDS`` words on, of the line without each of its words.
 
     The hash of a list of words is a sum of word hashes times powers of a
     constant, so that leaving out a word takes one step.
@@ -116,7 +118,9 @@ def variants(lines: DataFrame) -> DataFrame:
                 # Words after the one left out move up by one place.
                 after = np.append(np.cumsum((values[1:] * powers[:-2])[::-1])[::-1], np.uint64(0))
                 found = np.append(before[-1:], before[:-1] + after).view(np.int64)
-                rows.append((np.full(count + 1, number), found, np.append(count, np.full(count, count - 1)), np.arange(-1, count)))
+                if count < MIN_WORDS:
+                    found, count = found[:1], 0
+                rows.append((np.full(count + 1, number), found, np.append(len(words), np.full(count, count - 1)), np.arange(-1, count)))
                 made += count + 1
                 if made > 200_000:
                     yield table(rows)
@@ -133,33 +137,52 @@ def _without(words: Column, place: Column) -> Column:
         F.concat(F.slice(words, F.lit(1), F.greatest(place, F.lit(0)).cast("int")), F.slice(words, (place + 2).cast("int"), F.size(words))))
 
 
+def _verified(keyed: DataFrame, lines: DataFrame) -> DataFrame:
+    """``keyed`` without variants whose words differ from those of the first variant with the same hash."""
+    change = F.struct("hash", "size")
+    first = keyed.groupBy(change.alias("key")).agg(F.min(F.struct("number", "left_out")).alias("first")).select(
+        F.struct("key").alias("wrapped"), "first")
+    own, other = lines.select("number", "words"), lines.select(F.col("number").alias("other"), F.col("words").alias("other_words"))
+    pairs = keyed.join(first, F.struct(change) == F.col("wrapped")).join(own, "number").join(other, F.col("first.number") == F.col("other"))
+    same = _without(F.col("words"), F.col("left_out")) == _without(F.col("other_words"), F.col("first.left_out"))
+    return pairs.filter(same).select("number", change.alias("rest"), "left_out")
+
+
+def _least_near(members: DataFrame, value: Column) -> DataFrame:
+    """Per line, the least ``value`` of the lines within one word of it; it may be its own.
+
+    Lines that leave the same ``rest`` are within one word of each other if they
+    leave out the same place, or if one of them leaves out none.
+    """
+    places = members.groupBy("rest", "left_out").agg(F.min(value).alias("same"))
+    rests = places.groupBy("rest").agg(F.min(F.when(F.col("left_out") < 0, F.col("same"))).alias("whole"),
+                                       F.min(F.when(F.col("left_out") >= 0, F.col("same"))).alias("longer"))
+    least = F.when(F.col("left_out") < 0, F.col("longer")).otherwise(F.least("same", "whole"))
+    near = places.join(rests, "rest").select(F.struct("rest", "left_out").alias("key"), least.alias("least"))
+    return members.join(near, F.struct("rest", "left_out") == F.col("key")).groupBy("number").agg(F.min("least").alias("least"))
+
+
 def near_repeats(lines: DataFrame) -> DataFrame:
-    """The ``number`` of each line within one word of an earlier one.
+    """The ``number`` of each line within one word of an earlier one that stays.
 
-    ``lines`` has distinct lines: ``number`` by order and ``words``.
+    ``lines`` has distinct lines: ``number`` by order and ``words``.  In each
+    round, lines without an earlier near line stay, and those near them go;
+    what is left has only lost neighbours and is looked at again.
     """
     keyed = materialize(variants(lines))
     # Nearly all variants belong to one line only; the others are few enough to be joined.
     shared = (keyed.groupBy("hash").agg(F.min("number").alias("low"), F.max("number").alias("high"))
               .filter("low <> high").select(F.col("hash").alias("shared")))
     keyed = materialize(join_by_size(keyed, shared, F.col("hash") == F.col("shared"), row_bytes=40, how="left_semi"))
-    change = F.struct("hash", "size", "left_out")
-    # A changed word: both lines leave out the word at the same place.
-    changed = keyed.filter("left_out >= 0").groupBy(change.alias("key")).agg(F.min("number").alias("other"))
-    changed = keyed.join(changed.select(F.struct("key").alias("wrapped"), "other"), F.struct(change) == F.col("wrapped")).select(
-        "number", "left_out", "other", F.col("left_out").alias("other_left_out"))
-    # A word more or less: one line leaves it out, the other is the rest.
-    whole = keyed.filter("left_out < 0").select("hash", "size", F.col("number").alias("whole"))
-    pairs = keyed.filter("left_out >= 0").join(whole, ["hash", "size"])
-    longer = pairs.select("number", "left_out", F.col("whole").alias("other"), F.lit(-1).cast("long").alias("other_left_out"))
-    shorter = (pairs.groupBy("whole").agg(F.min(F.struct("number", "left_out")).alias("first"))
-               .select(F.col("whole").alias("number"), F.lit(-1).cast("long").alias("left_out"),
-                       F.col("first.number").alias("other"), F.col("first.left_out").alias("other_left_out")))
-    links = changed.union(longer).union(shorter).filter("other < number")
-    own, earlier = lines.select("number", "words"), lines.select(F.col("number").alias("other"), F.col("words").alias("other_words"))
-    verified = links.join(own, "number").join(earlier, "other").filter(
-        _without(F.col("words"), F.col("left_out")) == _without(F.col("other_words"), F.col("other_left_out")))
-    return verified.select("number").distinct()
+    members, gone = materialize(_verified(keyed, lines)), lines.select("number").limit(0)
+    while not members.isEmpty():
+        staying = (_least_near(members, F.col("number")).filter("coalesce(least >= number, true)")
+                   .select("number", F.col("number").alias("stays")))
+        members = materialize(members.join(staying, "number", "left"))
+        near = materialize(_least_near(members, F.col("stays")).filter("least < number").select("number"))
+        gone = gone.union(near)
+        members = materialize(members.filter("stays is null").drop("stays").join(near, "number", "left_anti"))
+    return gone
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
