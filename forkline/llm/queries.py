@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkline.llm import fertility, language, lines, mixing, neighbours, packing, pii, quality, secrets, simhash
+from forkline.llm import (decontamination, fertility, language, lines, merkle, mixing, neighbours, packing, phrases, pii, quality,
+                          secrets, simhash)
 from forkline.llm.ngrams import held_out
 from forkline.llm.tables import read
 
@@ -103,3 +104,29 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without lines that an earlier document or line has, exactly or but for one word."""
     return lines.remove_repeated_lines(read(spark, folder, "documents"))
+
+
+def prove_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle proof for every document, checked against its text; for every other document (by a checksum of
+    its id) against the text without line ends, as if it had been damaged."""
+    docs, text = read(spark, folder, "documents"), F.col("text")
+    damaged = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.translate(text, "\n", "")).otherwise(text)
+    leaf = lambda text: merkle.digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    leaves = docs.select("doc_id", "source", leaf(text).alias("leaf"), leaf(damaged).alias("found"))
+    proven = merkle.prove(leaves, tree="source", key="doc_id").withColumn("folded", merkle.fold(F.col("found"), F.col("proof")))
+    return proven.select(
+        "doc_id", *[merkle.as_text(F.col(c)).alias(c) for c in ("leaf", "subroot", "root")],
+        F.sha2(merkle.as_text(merkle.siblings(F.col("proof"))), 256).alias("proof_sha256"),
+        merkle.as_text(F.col("folded")).alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified"))
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 most telling phrases of each language with their counts."""
+    return phrases.mine(read(spark, folder, "documents"))
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is in benchmark items, and in which."""
+    found = decontamination.find_passages(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
