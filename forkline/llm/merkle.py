@@ -75,13 +75,16 @@ def _grow(nodes: DataFrame, run: int, level: int) -> tuple[list[DataFrame], Data
     ``row``, ``next``, ``step``), a table per level, and the trees' tops.
     """
     ways, tops = [], []
+    partitions = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     while not nodes.isEmpty():
         tops.append(nodes.filter("size = 1").select("tree", "id", "row", "digest"))
         level += 1
+        # Each level has a fraction of the nodes below and needs as few partitions.
+        partitions = max(partitions // run, 1)
         by_place = lambda one, other: (one["place"] - other["place"]).cast("int")
         runs = materialize(nodes.filter("size > 1").groupBy("tree", "size", F.expr(f"place div {run}").alias("parent"))
                            .agg(F.array_sort(F.collect_list(F.struct("place", "digest", "id", "row")), by_place).alias("run"))
-                           .withColumn("next", _node(level, F.col("parent"))))
+                           .coalesce(partitions).withColumn("next", _node(level, F.col("parent"))))
         digests = F.transform("run", lambda node: node["digest"])
         steps = F.transform("run", lambda node, i: F.struct(
             node["id"].alias("id"), node["row"].alias("row"),
