@@ -10,7 +10,7 @@ is distributed like any other join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forkline.operators.snapshots import latest_snapshots, restrict_to
@@ -59,34 +59,41 @@ DRIFT_RELEASES = "releases"
 DRIFT_HEAD_AND_RELEASES = "head_and_releases"
 
 
+def _numbered_copies(forks: DataFrame) -> DataFrame:
+    """``forks`` with ``who``: catalog, author, name and which copy of these it is, in list order."""
+    copies = Window.partitionBy("catalog_id", "author", "name").orderBy("plugin_pos", "fork_pos")
+    return forks.withColumn("copy", F.row_number().over(copies)).withColumn("who", F.struct("catalog_id", "author", "name", "copy"))
+
+
 def upstream_drift(manifest_plugins: DataFrame, built_forks: DataFrame, snapshots: DataFrame,
                    forks: DataFrame) -> DataFrame:
     """Forks whose fresh resolution differs from the newest snapshot of their
-    catalog, position by position: ``added`` (resolves now, absent from the
-    snapshot), ``dropped`` (in the snapshot, no longer resolves), ``moved``
-    (author, location or name differ), else ``head``, ``releases`` or
-    ``head_and_releases``.  Unchanged forks give no row.
-
-    This is the per-fork reason an incremental build rebuilds a catalog.  It
-    is one keyed full outer join; the snapshot side is cut to the newest
-    snapshots before it.
+    catalog: ``added`` (resolves now, absent from the snapshot), ``dropped`` (in
+    the snapshot, no longer resolves), ``moved`` (the location differs), else
+    ``head``, ``releases`` or ``head_and_releases``.  Unchanged forks give no row.
+
+    Forks match on author and name, wherever they are listed; copies of a key
+    match in list order.  Positions are those of the fresh resolution, or of the
+    snapshot for dropped forks.  This is one keyed full outer join; the snapshot
+    side is cut to the newest snapshots before it.
     """
     catalogs = manifest_plugins.select("catalog_id").distinct()
     latest = latest_snapshots(snapshots).join(catalogs, "catalog_id", "left_semi")
-    key = ["catalog_id", "plugin_pos", "fork_pos"]
-    new = built_forks.select(*key, F.struct("author", "location", "name").alias("who"), F.col("commit").alias("head"),
-                             F.col("releases").alias("rels"), F.lit(True).alias("in_new"))
-    old = restrict_to(latest)(forks).select(
-        *key, F.struct("author", "location", "name").alias("old_who"), F.col("commit").alias("old_head"),
-        F.col("releases").alias("old_rels"), F.lit(True).alias("in_old"))
-    j = new.join(old, key, "full_outer").join(latest.select("catalog_id", "snapshot_id"), "catalog_id", "left")
+    place = F.struct("catalog_id", "plugin_pos", "fork_pos")
+    new = _numbered_copies(built_forks).select("who", place.alias("place"), "location", F.col("commit").alias("head"),
+                                               F.col("releases").alias("rels"))
+    old = _numbered_copies(restrict_to(latest)(forks)).select(
+        F.col("who").alias("old_who"), place.alias("old_place"), F.col("location").alias("old_location"),
+        F.col("commit").alias("old_head"), F.col("releases").alias("old_rels"))
+    j = new.join(old, F.col("who") == F.col("old_who"), "full_outer")
     head = ~F.col("head").eqNullSafe(F.col("old_head"))
     rels = ~F.col("rels").eqNullSafe(F.col("old_rels"))
-    status = (F.when(F.col("in_old").isNull(), F.lit(DRIFT_ADDED))
-              .when(F.col("in_new").isNull(), F.lit(DRIFT_DROPPED))
-              .when(~F.col("who").eqNullSafe(F.col("old_who")), F.lit(DRIFT_MOVED))
+    status = (F.when(F.col("old_who").isNull(), F.lit(DRIFT_ADDED))
+              .when(F.col("who").isNull(), F.lit(DRIFT_DROPPED))
+              .when(~F.col("location").eqNullSafe(F.col("old_location")), F.lit(DRIFT_MOVED))
               .when(head & rels, F.lit(DRIFT_HEAD_AND_RELEASES))
               .when(head, F.lit(DRIFT_HEAD))
               .when(rels, F.lit(DRIFT_RELEASES)))
-    return (j.withColumn("status", status).where(F.col("status").isNotNull())
+    changed = j.select(F.coalesce("place", "old_place").alias("place"), status.alias("status")).where(F.col("status").isNotNull())
+    return (changed.select("place.*", "status").join(latest.select("catalog_id", "snapshot_id"), "catalog_id", "left")
             .select("catalog_id", "snapshot_id", "plugin_pos", "fork_pos", "status"))

@@ -5,9 +5,9 @@ first fork by the plugin's endorsed author when endorsement is on, otherwise
 the fork with the newest head commit.  Selection happens before any filter
 or sort, so filtering never changes which fork is picked.
 
-Fork selection is two aggregations over the forks table, each keyed by
-plugin and each with map-side partial aggregation, so a plugin with a huge
-number of forks is combined before the shuffle rather than in one task.
+Fork selection is one aggregation over the forks table, keyed by plugin and
+with map-side partial aggregation, so a plugin with a huge number of forks is
+combined before the shuffle rather than in one task.
 """
 
 from __future__ import annotations
@@ -72,30 +72,23 @@ def _freshest(forks: DataFrame) -> DataFrame:
     return s.groupBy(*PLUGIN_KEY).agg(F.max_by(_pick_struct(), order).alias("pick"))
 
 
-def _endorsed(plugins: DataFrame, forks: DataFrame) -> DataFrame:
-    s = _fork_summary(forks).alias("f")
-    p = plugins.select(*PLUGIN_KEY, "endorsed_author").alias("p")
-    cond = ((F.col("f.snapshot_id") == F.col("p.snapshot_id"))
-            & (F.col("f.plugin_pos") == F.col("p.plugin_pos"))
-            & F.col("f.author").eqNullSafe(F.col("p.endorsed_author")))
-    matches = s.join(p, cond, "left_semi")
-    return matches.groupBy(*PLUGIN_KEY).agg(F.min_by(_pick_struct(), F.col("fork_pos")).alias("pick"))
+def _preferred(plugins: DataFrame, forks: DataFrame) -> DataFrame:
+    """Per plugin, the first fork by its endorsed author, else the freshest, in one pass over the forks."""
+    named = plugins.select(F.struct(*PLUGIN_KEY).alias("key"), "endorsed_author")
+    endorsed = F.col("author").eqNullSafe(F.col("endorsed_author"))
+    # The wrapped key leaves the grouping free to combine forks before they are shuffled by plugin.
+    s = _fork_summary(forks).join(named, F.struct(*PLUGIN_KEY) == F.col("key")).withColumn("endorsed", endorsed)
+    order = F.struct("endorsed", F.when(~F.col("endorsed"), F.col("commit_date")).alias("date"),
+                     (-F.col("fork_pos")).alias("neg_pos"))
+    return s.groupBy(*PLUGIN_KEY).agg(F.max_by(_pick_struct(), order).alias("pick"), F.max("endorsed").alias("endorsed"))
 
 
 def select_fork_detail(plugins: DataFrame, forks: DataFrame, use_endorsed: bool = True) -> DataFrame:
     """Every plugin row plus ``pick`` (struct of the selected fork, null when
     the plugin has no forks) and ``endorsed`` (picked by the endorsement rule)."""
-    fresh = _freshest(forks).withColumnRenamed("pick", "fresh_pick")
-    out = plugins.join(fresh, PLUGIN_KEY, "left")
-    if use_endorsed:
-        endorsed = _endorsed(plugins, forks).withColumnRenamed("pick", "endorsed_pick")
-        out = out.join(endorsed, PLUGIN_KEY, "left")
-        pick = F.coalesce(F.col("endorsed_pick"), F.col("fresh_pick"))
-        flag = F.col("endorsed_pick").isNotNull()
-    else:
-        pick = F.col("fresh_pick")
-        flag = F.lit(False)
-    return out.withColumn("pick", pick).withColumn("endorsed", flag)
+    picks = _preferred(plugins, forks) if use_endorsed else _freshest(forks).withColumn("endorsed", F.lit(False))
+    return (plugins.join(picks, PLUGIN_KEY, "left")
+            .withColumn("endorsed", F.coalesce(F.col("endorsed"), F.lit(False))))
 
 
 def select_fork(plugins: DataFrame, forks: DataFrame, use_endorsed: bool = True) -> DataFrame:
@@ -158,13 +151,42 @@ def plugin_forks(snapshots: DataFrame, plugins: DataFrame, forks: DataFrame, plu
     return joined.select(
         "catalog_id", "plugin_pos",
         F.col("p.original_author").alias("plugin_author"),
-        F.col("p.description").alias("plugin_description"),
-        "fork_pos", F.col("f.author").alias("author"), F.col("f.name").alias("name"),
-        X.repo_url(F.col("f.location"), F.col("f.name")).alias("repo_url"),
-        "commit_message", "commit_date", "release_title", "release_date",
-        F.when(F.col("has_releases"), X.release_url(F.col("f.author"), F.col("f.name"), F.col("release_id")))
-        .alias("release_url"),
-        "has_releases")
+        F.col("p.description").alias("plugin_description"), *_fork_details())
+
+
+def _fork_details() -> list[Column]:
+    """What a detail view shows of a fork ``f``: position, names, links, head commit and latest release."""
+    return [F.col("fork_pos"), F.col("f.author").alias("author"), F.col("f.name").alias("name"),
+            X.repo_url(F.col("f.location"), F.col("f.name")).alias("repo_url"),
+            F.col("commit_message"), F.col("commit_date"), F.col("release_title"), F.col("release_date"),
+            F.when(F.col("has_releases"), X.release_url(F.col("f.author"), F.col("f.name"), F.col("release_id")))
+            .alias("release_url"),
+            F.col("has_releases")]
+
+
+DETAIL_SCHEMA = T.StructType([
+    T.StructField("catalog_id", T.StringType()), T.StructField("snapshot_id", T.StringType()),
+    T.StructField("plugin_pos", T.IntegerType()), T.StructField("plugin_name", T.StringType()),
+    T.StructField("plugin_author", T.StringType()), T.StructField("plugin_description", T.StringType()),
+    T.StructField("fork_pos", T.IntegerType()), T.StructField("author", T.StringType()),
+    T.StructField("name", T.StringType()), T.StructField("repo_url", T.StringType()),
+    T.StructField("commit_message", T.StringType()), T.StructField("commit_date", T.TimestampType()),
+    T.StructField("release_title", T.StringType()), T.StructField("release_date", T.TimestampType()),
+    T.StructField("release_url", T.StringType()), T.StructField("has_releases", T.BooleanType()),
+])
+
+
+def detail_rows(plugins: DataFrame, forks: DataFrame) -> DataFrame:
+    """The detail views of all plugins that can be looked up by name: every fork
+    with its links, head commit and latest release.  Of plugins that share a name
+    in a snapshot, the lookup finds the first; without a name it finds none."""
+    first = (plugins.where(F.col("name").isNotNull()).groupBy("snapshot_id", "name")
+             .agg(F.min_by(F.struct("catalog_id", "plugin_pos", "original_author", "description"), F.col("plugin_pos")).alias("p")))
+    named = first.select("snapshot_id", "p.plugin_pos", "p.catalog_id", F.col("name").alias("plugin_name"),
+                         F.col("p.original_author").alias("plugin_author"), F.col("p.description").alias("plugin_description"))
+    joined = _fork_summary(forks).alias("f").join(named.alias("p"), PLUGIN_KEY)
+    return joined.select("catalog_id", "snapshot_id", "plugin_pos", "plugin_name", "plugin_author", "plugin_description",
+                         *_fork_details())
 
 
 def release_history(snapshots: DataFrame, forks: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 -- Forks whose fresh resolution (as a build would make it, one page of 30
--- release positions) differs from the newest snapshot of their catalog at
--- the same (plugin_pos, fork_pos): added, dropped, moved (author, location or
--- name), else head, releases or head_and_releases.  Unchanged forks give no row.
+-- release positions) differs from the newest snapshot of their catalog, matched
+-- by author, name and which copy of these they are: added, dropped, moved
+-- (another location), else head, releases or head_and_releases.
 WITH repo_pick AS (
     SELECT r.repo_id, r.default_branch, k.owner_key, k.name_key
     FROM (SELECT lower(owner) AS owner_key, lower(name) AS name_key, min(repo_id) AS repo_id
@@ -39,7 +39,8 @@ release_lists AS (
 built AS (
     SELECT h.catalog_id, h.plugin_pos, h.fork_pos, h.author, h.owner AS location, h.name,
            struct_pack(message := h.c_message, hash := h.c_sha, author := h.c_author, "date" := h.c_date) AS head,
-           coalesce(rl.rels, []) AS rels
+           coalesce(rl.rels, []) AS rels,
+           row_number() OVER (PARTITION BY h.catalog_id, h.author, h.name ORDER BY h.plugin_pos, h.fork_pos) AS copy
     FROM heads h
     JOIN manifest_plugins mp ON mp.catalog_id = h.catalog_id AND mp.plugin_pos = h.plugin_pos AND mp.has_repo_list
     LEFT JOIN release_lists rl ON rl.repo_id = h.repo_id
@@ -51,21 +52,24 @@ newest AS (
     WHERE catalog_id IN (SELECT catalog_id FROM manifest_plugins)
     QUALIFY row_number() OVER (PARTITION BY catalog_id ORDER BY updated DESC, snapshot_id DESC) = 1
 ),
-cur AS (SELECT f.* FROM forks f JOIN newest n USING (snapshot_id)),
+cur AS (
+    SELECT f.*, row_number() OVER (PARTITION BY f.catalog_id, f.author, f.name ORDER BY f.plugin_pos, f.fork_pos) AS copy
+    FROM forks f JOIN newest n USING (snapshot_id)
+),
 j AS (
     SELECT coalesce(b.catalog_id, c.catalog_id) AS catalog_id, coalesce(b.plugin_pos, c.plugin_pos) AS plugin_pos,
            coalesce(b.fork_pos, c.fork_pos) AS fork_pos,
            CASE WHEN c.catalog_id IS NULL THEN 'added'
                 WHEN b.catalog_id IS NULL THEN 'dropped'
-                WHEN b.author IS DISTINCT FROM c.author OR b.location IS DISTINCT FROM c.location
-                     OR b.name IS DISTINCT FROM c.name THEN 'moved'
+                WHEN b.location IS DISTINCT FROM c.location THEN 'moved'
                 WHEN b.head IS DISTINCT FROM c."commit" AND b.rels IS DISTINCT FROM c.releases THEN 'head_and_releases'
                 WHEN b.head IS DISTINCT FROM c."commit" THEN 'head'
                 WHEN b.rels IS DISTINCT FROM c.releases THEN 'releases'
            END AS status
     FROM built b
     FULL OUTER JOIN cur c
-      ON c.catalog_id = b.catalog_id AND c.plugin_pos = b.plugin_pos AND c.fork_pos = b.fork_pos
+      ON c.catalog_id = b.catalog_id AND c.author IS NOT DISTINCT FROM b.author AND c.name IS NOT DISTINCT FROM b.name
+         AND c.copy = b.copy
 )
 SELECT j.catalog_id, n.snapshot_id, j.plugin_pos, j.fork_pos, j.status
 FROM j LEFT JOIN newest n ON n.catalog_id = j.catalog_id

@@ -120,6 +120,20 @@ CATALOG_DOCS = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+MANIFEST_DOCS = T.StructType([
+    T.StructField("doc_id", T.LongType()),
+    T.StructField("catalog_id", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("body", T.StringType()),
+])
+
+MIRROR_REPOS = T.StructType([
+    T.StructField("catalog_id", T.StringType()),
+    T.StructField("list_pos", T.IntegerType()),
+    T.StructField("owner", T.StringType()),
+    T.StructField("name", T.StringType()),
+])
+
 OUTBOX = T.StructType([
     T.StructField("catalog_id", T.StringType()),
     T.StructField("snapshot_id", T.StringType()),
@@ -139,6 +153,8 @@ TABLES = {
     "releases": RELEASES,
     "snapshot_docs": SNAPSHOT_DOCS,
     "catalog_docs": CATALOG_DOCS,
+    "manifest_docs": MANIFEST_DOCS,
+    "mirror_repos": MIRROR_REPOS,
 }
 
 # Interchange JSON.  Property names are the published PascalCase names and

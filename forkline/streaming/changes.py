@@ -7,12 +7,12 @@ accepted snapshot after the first is compared with the previously accepted
 one using exactly the batch diff rules; the reported forks are stored, and
 so are the digest messages of each compared snapshot.
 
-State is the log of accepted headers, one partition per micro-batch.  A
-snapshot's forks are not state: they are read from the forks table when the
-snapshot is compared, because a fork's absence matters and a snapshot is
-only meaningful as a whole.  Each batch reads the log of earlier batches
-only and overwrites its own partitions, so a batch replayed after a failure
-produces the same rows once.
+State is the newest accepted header of each catalog.  A snapshot's forks are
+not state: they are read from the forks table when the snapshot is compared,
+because a fork's absence matters and a snapshot is only meaningful as a whole.
+Each batch reads only what the one before it left and overwrites its own
+partitions.  So its work doesn't grow with the number of batches, and a batch
+replayed after a failure produces the same rows once.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from forkline.plans import AS_OF, MAX_AGE
 from forkline.session import job_folder, materialize
 from forkline.sources import writers as W
 from forkline.sources.tables import Tables
-from forkline.streaming.source import arrival_order, batch_log, header_stream, write_batch
+from forkline.streaming.source import arrival_order, header_stream, run_batches, state_before, write_batch
 
 
 def accept_arrivals(arrivals: DataFrame, prior_accepted: DataFrame | None) -> DataFrame:
@@ -65,21 +65,27 @@ def accepted_pairs(batch_accepted: DataFrame, prior_accepted: DataFrame | None)
     cols = ["catalog_id", "snapshot_id", "updated"]
     current = batch_accepted.select(*cols, F.lit(True).alias("in_batch"))
     if prior_accepted is not None:
-        last = (prior_accepted.groupBy("catalog_id")
-                .agg(F.max_by(F.struct("snapshot_id", "updated"), F.col("updated")).alias("s"))
-                .select("catalog_id", "s.snapshot_id", "s.updated", F.lit(False).alias("in_batch")))
-        current = current.unionByName(last)
+        current = current.unionByName(prior_accepted.select(*cols, F.lit(False).alias("in_batch")))
     w = Window.partitionBy("catalog_id").orderBy("updated")
     return (current.withColumn("old_snapshot_id", F.lag("snapshot_id").over(w))
             .where(F.col("in_batch") & F.col("old_snapshot_id").isNotNull())
             .select("catalog_id", "snapshot_id", "old_snapshot_id", F.lit(True).alias("passes")))
 
 
+def last_accepted(accepted: DataFrame, prior: DataFrame | None) -> DataFrame:
+    """Each catalog's newest accepted snapshot so far."""
+    headers = accepted.select("catalog_id", "snapshot_id", "updated")
+    if prior is not None:
+        headers = headers.unionByName(prior.select(*headers.columns))
+    newest = F.max_by(F.struct("snapshot_id", "updated"), F.col("updated")).alias("s")
+    return headers.groupBy("catalog_id").agg(newest).select("catalog_id", "s.*")
+
+
 def process_batch(batch: DataFrame, batch_id: int, forks: DataFrame, out: str, now: dt.datetime,
                   max_age: dt.timedelta, plugins: DataFrame | None = None, header: str = G.DEFAULT_HEADER,
                   footer: str = G.DEFAULT_FOOTER) -> None:
     spark = batch.sparkSession
-    prior = batch_log(spark, f"{out}/accepted", batch_id)
+    prior = state_before(spark, f"{out}/last_accepted", batch_id)
     marked = accept_arrivals(batch, prior).checkpoint(eager=True)
     accepted = marked.where("accepted").select("catalog_id", "snapshot_id", "updated", "model_version")
     pairs = D.accept_pairs(accepted_pairs(accepted, prior), forks)
@@ -93,6 +99,7 @@ def process_batch(batch: DataFrame, batch_id: int, forks: DataFrame, out: str, n
     write_batch(marked.where(~F.col("accepted")).select("catalog_id", "snapshot_id", "updated", "model_version",
                                                        "set_aside"), f"{out}/set_aside", batch_id)
     write_batch(accepted, f"{out}/accepted", batch_id)
+    write_batch(last_accepted(accepted, prior), f"{out}/last_accepted", batch_id)
 
 
 def start(spark: SparkSession, source: str, forks: DataFrame, out: str, checkpoint: str,
@@ -102,10 +109,7 @@ def start(spark: SparkSession, source: str, forks: DataFrame, out: str, checkpoi
     """Start the stream; returns the running query.  With ``plugins`` the
     digest messages of every compared snapshot are stored under ``out/outbox``."""
     stream = header_stream(spark, source, file_glob, max_files_per_trigger)
-    writer = (stream.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, b: process_batch(df, b, forks, out, now, max_age, plugins)))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return run_batches(stream, lambda df, b: process_batch(df, b, forks, out, now, max_age, plugins), checkpoint, available_now)
 
 
 def read_outbox(spark: SparkSession, out: str) -> DataFrame:

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["manifest_plugins", "manifest_repos", "repos", "branches", "commits", "releases", "snapshots",
-          "plugins", "forks", "snapshot_docs"]
+          "plugins", "forks", "snapshot_docs", "mirror_repos"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
