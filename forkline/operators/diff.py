@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forkline.functions import releases as R
+from forkline.operators.joins import outer_join_unique
 from forkline.operators.snapshots import consecutive_pairs, restrict_to, version_gate
 from forkline.session import materialize
 
@@ -178,13 +179,25 @@ def _matched(snapshots: DataFrame, forks: DataFrame) -> DataFrame:
     return join_pairs(consecutive_pairs(snapshots), forks, "inner")
 
 
+def state_digest(*columns: str) -> Column:
+    """A digest of column values at any depth; null differs from every value, and times count in full."""
+    exact = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    return F.sha2(F.to_json(F.struct(*columns), exact), 256)
+
+
 def changed_forks(snapshots: DataFrame, forks: DataFrame) -> DataFrame:
-    """Matched pairs that differ in location, commit or releases, at any depth."""
-    m = _matched(snapshots, forks)
-    differs = (~F.col("location").eqNullSafe(F.col("old_location"))
-               | ~F.col("commit").eqNullSafe(F.col("old_commit"))
-               | ~F.col("releases").eqNullSafe(F.col("old_releases")))
-    return m.where(differs).select(*PAIR_KEY)
+    """Matched pairs that differ in location, commit or releases, at any depth.
+
+    Each fork's state is reduced to a digest before the join, so that release
+    lists and descriptions aren't shuffled.
+    """
+    states = forks.select("snapshot_id", "plugin_pos", "fork_pos", "author", "name", state_digest("location", "commit", "releases").alias("state"))
+    pairs = consecutive_pairs(snapshots).select("snapshot_id", "old_snapshot_id")
+    new = restrict_to(pairs)(states).join(pairs, "snapshot_id")
+    old = restrict_to(pairs.select(F.col("old_snapshot_id").alias("snapshot_id")))(states)
+    old = old.select(*[F.col(c).alias(f"old_{c}") for c in old.columns])
+    matched = new.join(old, _key_match(new, old)).drop(old["old_snapshot_id"])
+    return matched.where("state <> old_state").select(*PAIR_KEY)
 
 
 def new_commits(snapshots: DataFrame, forks: DataFrame) -> DataFrame:
@@ -241,10 +254,13 @@ def _change_sides(snapshots: DataFrame, forks: DataFrame, now: dt.datetime, max_
 def merge_changes(snapshots: DataFrame, forks: DataFrame, now: dt.datetime,
                   max_age: dt.timedelta = MAX_AGE) -> DataFrame:
     """Commit changes outer-merged with recent release changes per fork key,
-    for comparable pairs (keys are unique there, so the merge is one-to-one)."""
-    c = _change_sides(snapshots, forks, now, max_age, comparable_pairs(snapshots, forks))
-    return c.select("snapshot_id", "author", "name", F.col("commit_changed").alias("has_commit"),
-                    F.col("release_reported").alias("has_release"))
+    for comparable pairs.  A key that repeats on either side fails the job;
+    pairs that would cause this are left out (:func:`rejected_pairs` lists them)."""
+    key = ["snapshot_id", "author", "name"]
+    c = materialize(_change_sides(snapshots, forks, now, max_age, comparable_pairs(snapshots, forks))
+                    .select(*key, "commit_changed", "release_reported"))
+    return outer_join_unique(c.where("commit_changed").select(*key), c.where("release_reported").select(*key), key,
+                             "has_commit", "has_release")
 
 
 def changed_keys(snapshots: DataFrame, forks: DataFrame, now: dt.datetime,
@@ -330,13 +346,13 @@ DIFF_SCHEMA = T.StructType(
     + [T.StructField("recent_release_ids", T.ArrayType(T.StringType()))])
 
 
-def as_diff_rows(reported: DataFrame) -> DataFrame:
-    """Public diff columns from :func:`diff_pairs` output."""
+def as_diff_rows(reported: DataFrame, *more: Column) -> DataFrame:
+    """Public diff columns from :func:`diff_pairs` output, and ``more`` columns of it."""
     return reported.select(
         "catalog_id", "snapshot_id", "old_snapshot_id", "plugin_pos", "fork_pos", "author", "name", "kind",
         F.when(F.col("kind") != RELEASE, F.col("commit.hash")).alias("commit_hash"),
         F.col("card_release.id").alias("latest_release_id"),
-        "recent_release_ids")
+        "recent_release_ids", *more)
 
 
 def diff_snapshots(snapshots: DataFrame, forks: DataFrame, now: dt.datetime,

@@ -91,9 +91,11 @@ def _listed(manifest_plugins: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def write_build(spark: SparkSession, root: str, out: str, updated: dt.datetime = AS_OF,
-                page_size: int = B.DEFAULT_PAGE_SIZE) -> None:
+                page_size: int = B.DEFAULT_PAGE_SIZE, manifests: tuple[DataFrame, DataFrame] | None = None) -> None:
     """Build one snapshot per catalog and store it under ``out``.
 
+    ``manifests`` are manifest plugins and repositories, by default the landed ones.
+
     Writes ``resolution`` (every manifest repository with its outcome, the
     stage both outputs are read from), ``snapshots``, ``plugins``, ``forks``
     and ``unresolved``, all partitioned by snapshot_id.  The snapshot id is
@@ -101,24 +103,25 @@ def write_build(spark: SparkSession, root: str, out: str, updated: dt.datetime =
     partitions.
     """
     t = Tables(spark, root)
-    resolution = B.resolve_manifest(t.manifest_repos, t.repos, t.branches, t.commits, t.releases, page_size)
+    listed_plugins, listed_repos = manifests or (t.manifest_plugins, t.manifest_repos)
+    resolution = B.resolve_manifest(listed_repos, t.repos, t.branches, t.commits, t.releases, page_size)
     resolution = resolution.withColumn("snapshot_id", B.snapshot_id_for(F.col("catalog_id"), updated))
     W.write_partitioned(resolution, f"{out}/resolution", cluster=["plugin_pos", "fork_pos"])
-    stage = _of_build(spark.read.parquet(f"{out}/resolution"), updated)
-    built = _listed(t.manifest_plugins, stage.where(F.col("failed_step").isNull())).select(
+    stage = of_build(spark.read.parquet(f"{out}/resolution"), updated)
+    built = _listed(listed_plugins, stage.where(F.col("failed_step").isNull())).select(
         *B.REPO_KEY, "author", F.col("owner").alias("location"), "name", "commit", "releases")
-    headers, plugins, forks = B.build_snapshot_tables(t.manifest_plugins, built, updated)
+    headers, plugins, forks = B.build_snapshot_tables(listed_plugins, built, updated)
     W.write_snapshot_tables(headers, plugins, forks, out)
     failed = stage.where(F.col("failed_step").isNotNull()).select(
         "snapshot_id", *B.REPO_KEY, "author", "name", F.col("failed_step").alias("reason"))
-    no_list = t.manifest_plugins.where(~F.col("has_repo_list")).select(
+    no_list = listed_plugins.where(~F.col("has_repo_list")).select(
         B.snapshot_id_for(F.col("catalog_id"), updated).alias("snapshot_id"), "catalog_id", "plugin_pos",
         F.lit(None).cast("int").alias("fork_pos"), F.col("original_author").alias("author"), "name",
         F.lit(B.REASON_NO_LIST).alias("reason"))
     W.write_partitioned(failed.unionByName(no_list), f"{out}/unresolved", cluster=["plugin_pos", "fork_pos"])
 
 
-def _of_build(rows: DataFrame, updated: dt.datetime) -> DataFrame:
+def of_build(rows: DataFrame, updated: dt.datetime) -> DataFrame:
     """Rows of the build at ``updated``; a folder may hold earlier ones."""
     return rows.where(F.col("snapshot_id") == B.snapshot_id_for(F.col("catalog_id"), updated))
 
@@ -129,7 +132,7 @@ def build_snapshot(spark: SparkSession, root: str, out: str | None = None, updat
     folder = out or job_folder(spark, "build")
     write_build(spark, root, folder, updated, page_size)
     forks = W.read_partitioned(spark, f"{folder}/forks", schemas.FORKS)
-    return B.build_rows(_of_build(forks, updated))
+    return B.build_rows(of_build(forks, updated))
 
 
 def incremental_build(spark: SparkSession, root: str, store: str | None = None, updated: dt.datetime = AS_OF,

@@ -59,8 +59,15 @@ def new_forks(spark: SparkSession, root: str) -> DataFrame:
     return D.new_forks(t.snapshots, t.forks)
 
 
+def _write_rejected(spark: SparkSession, root: str, path: str) -> None:
+    rejected_pairs(spark, root).write.mode("overwrite").parquet(path)
+
+
 def merge_changes(spark: SparkSession, root: str, now: dt.datetime = AS_OF,
-                  max_age: dt.timedelta = MAX_AGE) -> DataFrame:
+                  max_age: dt.timedelta = MAX_AGE, out: str | None = None) -> DataFrame:
+    """Commit and release changes per fork key.  Pairs that repeat a key can't
+    be merged; they are reported under ``out/errors``."""
+    _write_rejected(spark, root, f"{out or job_folder(spark, 'merge_changes')}/errors")
     t = Tables(spark, root)
     return D.merge_changes(t.snapshots, t.forks, now, max_age)
 
@@ -83,7 +90,10 @@ def rejected_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def diff_snapshots(spark: SparkSession, root: str, now: dt.datetime = AS_OF,
-                   max_age: dt.timedelta = MAX_AGE) -> DataFrame:
+                   max_age: dt.timedelta = MAX_AGE, out: str | None = None) -> DataFrame:
+    """What changed in every snapshot since the one before.  Pairs that repeat a
+    fork key aren't compared; they are listed under ``out/rejected``."""
+    _write_rejected(spark, root, f"{out or job_folder(spark, 'diff_snapshots')}/rejected")
     t = Tables(spark, root)
     return D.diff_snapshots(t.snapshots, t.forks, now, max_age)
 
@@ -146,8 +156,12 @@ def append_footer(spark: SparkSession, root: str, now: dt.datetime = AS_OF,
 
 
 def batch_embeds(spark: SparkSession, root: str, now: dt.datetime = AS_OF,
-                 max_age: dt.timedelta = MAX_AGE) -> DataFrame:
-    return G.batch_embeds(_reported(spark, root, now, max_age))
+                 max_age: dt.timedelta = MAX_AGE, out: str | None = None) -> DataFrame:
+    """Pack every digest into messages, store them in the outbox ``out`` and
+    return what each message holds."""
+    ordered, reported = _ordered(spark, root, now, max_age)
+    W.write_outbox(G.digest_messages(G.change_digest(ordered)), out or job_folder(spark, "batch_embeds"))
+    return G.batch_embeds(reported)
 
 
 def change_digest(spark: SparkSession, root: str, now: dt.datetime = AS_OF,

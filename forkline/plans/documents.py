@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkline import schemas
+from forkline.operators import archive as A
 from forkline.operators import diff as D
 from forkline.operators import digest as G
 from forkline.operators.snapshots import gate_named_pairs, latest_pairs, pairs_apart
@@ -20,8 +21,12 @@ from forkline.sources import writers as W
 from forkline.sources.tables import Tables
 
 
-def validate_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    return S.validate_snapshots(Tables(spark, root).snapshot_docs)
+def validate_snapshots(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Classify every document; those that can't be used are set aside whole, with their status, under ``out``."""
+    docs = Tables(spark, root).snapshot_docs
+    _, bad = S.quarantine(docs)
+    bad.drop("plugin_count").write.mode("overwrite").parquet(out or job_folder(spark, "quarantine"))
+    return S.validate_snapshots(docs)
 
 
 def validate_source_urls(spark: SparkSession, root: str) -> DataFrame:
@@ -101,3 +106,11 @@ def compare_snapshots(spark: SparkSession, root: str, pairs: Sequence[tuple[str,
     W.write_outbox(G.digest_messages(G.change_digest(ordered), header, footer), f"{folder}/outbox",
                    accepted.withColumn("snapshot_id", pair_id))
     return D.as_diff_rows(reported)
+
+
+def archive_documents(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Add all usable documents to the archive ``out``; returns, for every archived
+    document, how many forks it lists and how many fork states are new with it."""
+    folder = out or job_folder(spark, "archive")
+    A.store(A.usable_documents(Tables(spark, root).catalog_docs), folder)
+    return A.count_states(A.archived(spark, folder))
