@@ -58,10 +58,10 @@ def stem_tokens(tokenizer_file: str) -> WordTable:
     patterns unchanged, so these words go to its merges directly.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer, normalizers, pre_tokenizers
+    from tokenizers import Tokenizer, pre_tokenizers
 
-    whole, merges = Tokenizer.from_file(tokenizer_file), Tokenizer.from_file(tokenizer_file)
-    merges.normalizer = normalizers.Sequence([])
+    whole = Tokenizer.from_file(tokenizer_file)
+    merges = Tokenizer(whole.model)
     merges.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
 
     def encode(found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

@@ -7,7 +7,8 @@ linked, and links form groups.
 Only distinct fingerprints are compared, so exact copies cost one row.  The top
 of the index are masks: 64 bits are cut into one more part than bits may
 differ, so two linked fingerprints agree in one part at least and meet below
-its node.  Spark deals these nodes out.  Below a node, fingerprints are sorted
+its node.  Spark deals these nodes out, and very large ones are split by further
+bits.  Below a node, fingerprints are sorted
 by Gray rank, which puts those next to each other that differ in few bits.
 Runs of eight become a node that holds the bits they share, runs of eight nodes
 the next level.  A search adds up differences in shared bits and leaves out a
@@ -40,6 +41,8 @@ SHINGLE_WORDS = 3
 MAX_BITS = 3
 HASH_SEED = 42
 FAN_OUT = 8
+#: Most distinct fingerprints that one task compares below a top node.
+NODE_VALUES = 200_000
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -153,29 +156,43 @@ class GrayIndex:
         return self.values[others], self.values[self.label[others]]
 
 
-def link_fingerprints(values: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+def _parts(value: Column, bits: int, parts: int) -> list[Column]:
+    """The lower ``bits`` of ``value`` cut into ``parts``, each with its number."""
+    cuts = [bits * i // parts for i in range(parts + 1)]
+    return [F.struct(F.lit(i).alias("part"), F.shiftrightunsigned(value, low).bitwiseAND((1 << (high - low)) - 1).alias("bits"))
+            for i, (low, high) in enumerate(zip(cuts, cuts[1:]))]
+
+
+def link_fingerprints(values: DataFrame, max_bits: int = MAX_BITS, most: int = NODE_VALUES) -> DataFrame:
     """Links (``a``, ``b``) that connect all distinct fingerprints within ``max_bits`` of each other.
 
-    ``values`` has one column of distinct fingerprints.
+    ``values`` has one column of distinct fingerprints.  A top node with more than
+    ``most`` of them is split by the bits that it doesn't fix: cut into as many
+    parts again, linked fingerprints agree in one of these too.
     """
     parts = max_bits + 1
-    bounds = [64 * i // parts for i in range(parts + 1)]
     value = F.col(values.columns[0])
-    nodes = [F.struct(F.lit(i).alias("part"), F.shiftrightunsigned(value, low).bitwiseAND((1 << (high - low)) - 1).alias("bits"))
-             for i, (low, high) in enumerate(zip(bounds, bounds[1:]))]
+    # Turned so that the node's own part is on top, the other bits are the lower ones.
+    turned = [F.shiftrightunsigned(value, end).bitwiseOR(F.shiftleft(value, 64 - end)) for end in (64 * (i + 1) // parts for i in range(parts))]
+    nodes = [F.struct(node.alias("node"), rest.alias("rest")) for node, rest in zip(_parts(value, 64, parts), turned)]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = [(b.column(0).to_numpy(), b.column(1).to_numpy(), b.column(2).to_numpy()) for b in batches]
+        found = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches]
         if not found:
             return
-        part, bits, value = (np.concatenate(column) for column in zip(*found))
-        index = GrayIndex(part.astype(np.int64) << 58 | bits, value.view(np.uint64), max_bits)
-        one, other = index.link()
+        node, value = (np.concatenate(column) for column in zip(*found))
+        one, other = GrayIndex(node, value.view(np.uint64), max_bits).link()
         yield pa.RecordBatch.from_arrays([pa.array(one.view(np.int64)), pa.array(other.view(np.int64))], ["a", "b"])
 
-    return (values.select(value.alias("value"), F.explode(F.array(*nodes)).alias("node"))
-            .select("node.part", "node.bits", "value").repartition("part", "bits")
-            .mapInArrow(search, "a long, b long"))
+    dealt = values.select(value.alias("value"), F.explode(F.array(*nodes)).alias("at")).select("value", "at.*")
+    large = materialize(dealt.groupBy("node").count().filter(F.col("count") > most).select(F.col("node").alias("large")))
+    if not large.isEmpty():
+        below = F.array(*_parts(F.col("rest"), 64 - 64 // parts, parts))
+        whole = F.array(F.lit(None).cast("struct<part:int,bits:bigint>"))
+        dealt = join_by_size(dealt, large, F.col("node") == F.col("large"), row_bytes=40).select(
+            "value", "node", F.explode(F.when(F.col("large").isNull(), whole).otherwise(below)).alias("below"))
+        dealt = dealt.select("value", F.struct("node", "below").alias("node"))
+    return dealt.select(F.xxhash64("node").alias("node"), "value").repartition("node").mapInArrow(search, "a long, b long")
 
 
 def group_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

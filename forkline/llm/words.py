@@ -17,7 +17,7 @@ from collections.abc import Callable, Hashable, Iterator
 import numpy as np
 
 #: Most memory of a table, in bytes.
-TABLE_BYTES = 64 << 20
+TABLE_BYTES = 48 << 20
 #: What a word takes besides its letters and its row.
 WORD_BYTES = 190
 
