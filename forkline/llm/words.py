@@ -3,7 +3,7 @@
 Tokenising or hashing the n-grams of each word of a corpus costs far more than
 looking the word up.  :class:`WordTable` numbers the words a worker has seen
 and keeps a row of integers for each; texts become arrays of word numbers.
-The table only saves work: it is emptied when it takes more than ``most_bytes``.
+The table only saves work: words are dropped when it takes more than ``most_bytes``.
 
 Spark keeps Python workers for later tasks, which may belong to another job.
 :func:`shared_table` lets tasks of one job go on with the same table, and a
@@ -52,16 +52,21 @@ class WordTable:
     def __init__(self, describe: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]],
                  dtype=np.int32, most_bytes: int = TABLE_BYTES):
         self.describe, self.dtype, self.most_bytes = describe, dtype, most_bytes
-        self.clear()
-
-    def clear(self) -> None:
         self.numbers, self.bytes = _Numbers(), 0
         self.starts, self.lengths, self.values = _Column(np.int64), _Column(np.int64), _Column(self.dtype)
 
+    def _forget(self) -> None:
+        """Drop the latest words until half the memory is free; frequent words come early and stay."""
+        while self.bytes > self.most_bytes // 2:
+            word, number = self.numbers.popitem()
+            length = int(self.lengths.values[number])
+            self.bytes -= len(word) + WORD_BYTES + length * self.values.values.itemsize
+            self.starts.used, self.lengths.used, self.values.used = number, number, int(self.starts.values[number])
+
     def number(self, words: list[bytes]) -> np.ndarray:
         """The numbers of ``words``; they hold until the next call."""
         if self.bytes > self.most_bytes:
-            self.clear()
+            self._forget()
         known = len(self.numbers)
         found = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
         if len(self.numbers) > known:
