@@ -5,9 +5,9 @@ first fork by the plugin's endorsed author when endorsement is on, otherwise
 the fork with the newest head commit.  Selection happens before any filter
 or sort, so filtering never changes which fork is picked.
 
-Fork selection is one aggregation over the forks table, keyed by plugin and
-with map-side partial aggregation, so a plugin with a huge number of forks is
-combined before the shuffle rather than in one task.
+Fork selection reads the forks table once: forks meet their plugin's endorsed
+author and are aggregated by plugin, in the same partitions.  Without endorsement
+there is no join, and forks are combined before the shuffle.
 """
 
 from __future__ import annotations
@@ -74,10 +74,9 @@ def _freshest(forks: DataFrame) -> DataFrame:
 
 def _preferred(plugins: DataFrame, forks: DataFrame) -> DataFrame:
     """Per plugin, the first fork by its endorsed author, else the freshest, in one pass over the forks."""
-    named = plugins.select(F.struct(*PLUGIN_KEY).alias("key"), "endorsed_author")
+    named = plugins.select(*PLUGIN_KEY, "endorsed_author")
     endorsed = F.col("author").eqNullSafe(F.col("endorsed_author"))
-    # The wrapped key leaves the grouping free to combine forks before they are shuffled by plugin.
-    s = _fork_summary(forks).join(named, F.struct(*PLUGIN_KEY) == F.col("key")).withColumn("endorsed", endorsed)
+    s = _fork_summary(forks).join(named, PLUGIN_KEY).withColumn("endorsed", endorsed)
     order = F.struct("endorsed", F.when(~F.col("endorsed"), F.col("commit_date")).alias("date"),
                      (-F.col("fork_pos")).alias("neg_pos"))
     return s.groupBy(*PLUGIN_KEY).agg(F.max_by(_pick_struct(), order).alias("pick"), F.max("endorsed").alias("endorsed"))
