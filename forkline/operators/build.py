@@ -89,10 +89,10 @@ def published_releases(releases: DataFrame) -> DataFrame:
     """Snapshot release values of published releases; the date is the
     creation time, files are the asset names in order."""
     r = releases.dropDuplicates(["repo_id", "source_pos"]).where(F.col("published_at").isNotNull())
-    return r.select("repo_id", "source_pos", *_release_fields())
+    return r.select("repo_id", "source_pos", *release_fields())
 
 
-def _release_fields():
+def release_fields():
     return [F.col("tag").alias("id"), F.col("title").alias("title"),
             F.transform(F.col("assets"), lambda a: a["name"]).alias("files"),
             F.col("body").alias("description"), F.col("created_at").alias("date")]
@@ -101,7 +101,7 @@ def _release_fields():
 def release_lists(releases: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """Per repository, its published releases from the first page, in source order."""
     page = first_release_page(releases, page_size).where(F.col("published_at").isNotNull())
-    item = F.struct(F.col("source_pos"), F.struct(*_release_fields()).alias("r"))
+    item = F.struct(F.col("source_pos"), F.struct(*release_fields()).alias("r"))
     return (page.groupBy("repo_id")
             .agg(F.array_sort(F.collect_list(item)).alias("__items"))
             .select("repo_id", F.transform("__items", lambda x: x["r"]).alias("releases")))
@@ -277,8 +277,13 @@ def read_manifest(manifest_plugins: DataFrame, manifest_repos: DataFrame) -> Dat
                     .alias("repositories"))
 
 
-def snapshot_id_for(catalog_id, updated: dt.datetime):
+def snapshot_id_at(catalog_id, updated):
     """Snapshot ids are document paths: ``catalogs/<catalog>/snapshot-<time>.json``."""
+    return F.concat(F.lit("catalogs/"), catalog_id, F.lit("/snapshot-"), F.date_format(updated, "yyyy-MM-dd'T'HHmm"), F.lit(".json"))
+
+
+def snapshot_id_for(catalog_id, updated: dt.datetime):
+    """The id of a catalog's snapshot of one given time (see :func:`snapshot_id_at`)."""
     stamp = updated.astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H%M")
     return F.concat(F.lit("catalogs/"), catalog_id, F.lit(f"/snapshot-{stamp}.json"))
 
