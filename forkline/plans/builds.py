@@ -12,7 +12,7 @@ from forkline import schemas
 from forkline.operators import build as B
 from forkline.operators import incremental as I
 from forkline.plans import AS_OF, MAX_AGE
-from forkline.session import job_folder
+from forkline.session import job_folder, materialize
 from forkline.sources import writers as W
 from forkline.sources.tables import Tables
 
@@ -150,8 +150,9 @@ def incremental_build(spark: SparkSession, root: str, store: str | None = None,
     plugins_all = t.plugins if stored is None else t.plugins.unionByName(stored[1])
     forks_all = t.forks if stored is None else t.forks.unionByName(stored[2])
 
-    built = _listed(t.manifest_plugins,
-                    B.built_forks(t.manifest_repos, t.repos, t.branches, t.commits, t.releases, page_size))
+    # Stored, because it is read twice: to compare and to write.
+    built = materialize(_listed(t.manifest_plugins,
+                                B.built_forks(t.manifest_repos, t.repos, t.branches, t.commits, t.releases, page_size)))
     headers, plugins, forks = B.build_snapshot_tables(t.manifest_plugins, built, updated)
     changed = I.changed_catalogs(plugins, forks, snapshots, plugins_all, forks_all).checkpoint(eager=True)
     W.write_snapshot_tables(I.keep_changed(headers, changed), I.keep_changed(plugins, changed),
