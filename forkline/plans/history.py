@@ -31,13 +31,14 @@ def backfill_snapshots(spark: SparkSession, root: str, out: str | None = None,
     """Store a snapshot of every catalog for each of ``dates``; returns their forks.
 
     ``out`` gets ``snapshots``, ``plugins`` and ``forks``, partitioned by
-    snapshot_id, so a rerun overwrites the same snapshots.
+    date; a rerun overwrites the same snapshots.  It is a folder of its own:
+    builds, which add one snapshot per catalog, are partitioned by snapshot_id.
     """
     t = Tables(spark, root)
     folder = out or job_folder(spark, "backfill")
     past = P.past_forks(t.manifest_repos, t.repos, t.commits, t.releases, dates)
     headers, plugins, forks = P.past_snapshots(t.manifest_plugins, past, dates)
-    W.write_snapshot_tables(headers, plugins, forks, folder)
+    W.write_dated_snapshots(headers, plugins, forks, folder)
     stored = W.read_partitioned(spark, f"{folder}/forks", schemas.FORKS)
     written = W.read_partitioned(spark, f"{folder}/snapshots", schemas.SNAPSHOTS).select("snapshot_id", F.col("updated").alias("as_of"))
     return stored.join(written, "snapshot_id").select(

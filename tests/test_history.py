@@ -1,6 +1,7 @@
 """Change logs and past snapshots on rows made up for the test."""
 
 import datetime as dt
+import os
 
 from forkline import schemas
 from forkline.operators import backfill, changelog
@@ -57,3 +58,22 @@ def test_past_snapshots_keep_plugins_without_forks_and_survive_a_rerun(spark, sc
         (3, "a", 0, None), (5, "a", 1, "v1")]
     plugins = writers.read_partitioned(spark, f"{scratch}/plugins", schemas.PLUGINS)
     assert sorted((r["snapshot_id"][-12:-10], r["name"]) for r in plugins.collect()) == [("01", "tool"), ("03", "tool"), ("05", "tool")]
+
+
+def test_past_snapshots_are_stored_by_date_and_those_of_other_catalogs_stay(spark, scratch):
+    def stored(catalogs, description):
+        plugins = spark.createDataFrame([(c, 0, "tool", None, description, None, True) for c in catalogs], schemas.TABLES["manifest_plugins"])
+        repos = spark.createDataFrame([(c, 0, 0, "ann", "tool", None, None) for c in catalogs], schemas.TABLES["manifest_repos"])
+        upstream = [spark.createDataFrame(rows, schemas.TABLES[name]) for name, rows in (
+            ("repos", [(1, "ann", "tool", "main")]), ("commits", [commit(1, "a", at(1))]), ("releases", [release(1, 0, "v1", at(1))]))]
+        dates = [at(2), at(3)]
+        writers.write_dated_snapshots(*backfill.past_snapshots(plugins, backfill.past_forks(repos, *upstream, dates), dates), scratch)
+        read = lambda name, schema: writers.read_partitioned(spark, f"{scratch}/{name}", schema)
+        return (sorted((r.catalog_id, r.snapshot_id[-12:-10], r.description) for r in read("plugins", schemas.PLUGINS).collect()),
+                read("snapshots", schemas.SNAPSHOTS).count(), read("forks", schemas.FORKS).count())
+
+    many = [f"c{i}" for i in range(20)]
+    assert stored(many, "old") == ([(c, day, "old") for c in sorted(many) for day in ("02", "03")], 40, 40)
+    for name in ("snapshots", "plugins", "forks"):
+        assert len([f for f in os.listdir(f"{scratch}/{name}") if "=" in f]) == 2
+    assert stored(["c7"], "new") == ([(c, day, "new" if c == "c7" else "old") for c in sorted(many) for day in ("02", "03")], 40, 40)
