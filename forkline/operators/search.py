@@ -23,6 +23,9 @@ from forkline.sources.writers import write_partitioned
 
 #: Length of the indexed sequences.  Shorter searches look at all texts.
 GRAM = 3
+#: Length of the texts whose sequences one task collects, so that its memory doesn't grow with the catalogs.
+TASK_CHARACTERS = 2_000_000
+FORKS_TOGETHER = 100
 
 _INDEXED = "catalog_id string, snapshot_id string"
 _TEXTS = "snapshot_id string, plugin_pos int, name string, fork_pos int, text string, catalog_id string"
@@ -32,12 +35,14 @@ _GRAMS = "gram string, snapshot_id string, plugin_pos int, catalog_id string"
 def searchable_texts(plugins: DataFrame, forks: DataFrame) -> DataFrame:
     """Every text of every plugin in lower case; ``fork_pos`` is null for the plugin's own."""
     key = ["catalog_id", "snapshot_id", "plugin_pos"]
-    own = plugins.select(*key, F.lit(None).cast("int").alias("fork_pos"), F.explode(F.array("name", "original_author", "description")).alias("text"))
+    own = plugins.select(*key, "name", F.lit(None).cast("int").alias("fork_pos"), F.array("name", "original_author", "description").alias("texts"))
     releases = F.flatten(F.transform("releases", lambda r: F.concat(
         F.array(r["title"], r["description"]), F.coalesce(r["files"], F.array().cast("array<string>")))))
-    of_forks = forks.select(*key, "fork_pos", F.explode(F.concat(F.array("author", "name", "commit.message"), releases)).alias("text"))
-    texts = own.unionByName(of_forks).where("text <> ''").select(*key, "fork_pos", F.lower("text").alias("text")).distinct()
-    return texts.join(plugins.select("snapshot_id", "plugin_pos", "name"), ["snapshot_id", "plugin_pos"])
+    of_forks = forks.select(*key, "fork_pos", F.concat(F.array("author", "name", "commit.message"), releases).alias("texts"))
+    named = of_forks.join(plugins.select("snapshot_id", "plugin_pos", "name"), ["snapshot_id", "plugin_pos"])
+    # Each row drops its own repeats: to find them among all rows, a task would hold all texts that it reads.
+    texts = F.array_distinct(F.transform("texts", lambda text: F.lower(text)))
+    return own.unionByName(named).select(*key, "fork_pos", F.explode(texts).alias("text"), "name").where("text <> ''")
 
 
 def _grams(text: Column) -> Column:
@@ -46,6 +51,18 @@ def _grams(text: Column) -> Column:
     return F.array_distinct(F.transform(places, lambda place: F.substring(text, place, F.lit(GRAM))))
 
 
+def plugin_grams(texts: DataFrame, tasks: int) -> DataFrame:
+    """The distinct sequences in the texts of each plugin, found by ``tasks`` tasks.
+
+    Repeats are dropped among some forks of a plugin first, then among all, so
+    that a plugin with very many forks is spread over tasks.
+    """
+    key = ["catalog_id", "snapshot_id", "plugin_pos"]
+    some = texts.select(*key, F.floor(F.coalesce("fork_pos", F.lit(0)) / FORKS_TOGETHER).alias("some"), "text")
+    found = some.repartition(tasks, *key, "some").select(*key, "some", F.explode(_grams(F.col("text"))).alias("gram")).distinct()
+    return found.select(*key, "gram").repartition(tasks, *key, "gram").distinct()
+
+
 def update_index(snapshots: DataFrame, plugins: DataFrame, forks: DataFrame, path: str) -> DataFrame:
     """Index each catalog's newest snapshot that the index at ``path`` lacks; returns these snapshots."""
     spark = snapshots.sparkSession
@@ -58,9 +75,9 @@ def update_index(snapshots: DataFrame, plugins: DataFrame, forks: DataFrame, pat
     keep = restrict_to(fresh)
     write_partitioned(searchable_texts(keep(plugins), keep(forks)), f"{path}/texts", "catalog_id", cluster=["plugin_pos", "fork_pos"])
     texts = restrict_to(fresh)(spark.read.schema(_TEXTS).parquet(f"{path}/texts"))
-    grams = texts.select("catalog_id", "snapshot_id", "plugin_pos", F.explode(_grams(F.col("text"))).alias("gram")).distinct()
+    tasks = 1 + (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // TASK_CHARACTERS
     # Rows lie in the order of sequences, so that a search skips most parts of each file.
-    write_partitioned(grams, f"{path}/grams", "catalog_id", cluster=["gram"])
+    write_partitioned(plugin_grams(texts, tasks), f"{path}/grams", "catalog_id", cluster=["gram"], tasks=tasks)
     write_partitioned(fresh, f"{path}/indexed", "catalog_id")
     return fresh
 

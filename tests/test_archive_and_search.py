@@ -5,7 +5,7 @@ import os
 import pytest
 
 import oracle
-from builders import at, fork, frames, header, plugin
+from builders import at, fork, frames, header, plugin, release
 from landed import data_dir
 from forkline.operators import archive as A
 from forkline.operators import search as S
@@ -42,3 +42,18 @@ def test_the_index_takes_up_only_newer_snapshots(spark, scratch):
     assert [r.snapshot_id for r in S.update_index(newer, *tables[1:], scratch).collect()] == ["s2"]
     assert find("loot", "map") == [("loot", "cat", 0, "Maps", False, [3]), ("map", "b", 0, "Map", True, []), ("map", "cat", 0, "Maps", True, [3])]
     assert S.update_index(newer, *tables[1:], scratch).count() == 0
+
+
+def test_a_task_of_the_index_holds_a_bounded_part_of_the_texts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(S, "TASK_CHARACTERS", 50)
+    words = [f"word{i:03}" for i in range(40)]
+    snapshots, plugins, forks = frames(spark, [header("s1", at(9))], [plugin("s1", 0, "Loot")],
+                                       [fork("s1", 0, i, word, word, releases=[release("v1", at(9), word)]) for i, word in enumerate(words)])
+    # Only grouped texts would have to be held.
+    assert "Aggregate" not in S.searchable_texts(plugins, forks)._jdf.queryExecution().optimizedPlan().toString()
+    S.update_index(snapshots, plugins, forks, scratch)
+    grams = spark.read.parquet(f"{scratch}/grams")
+    texts = [r.text for r in spark.read.parquet(f"{scratch}/texts").collect()]
+    assert sorted(r.gram for r in grams.collect()) == sorted({text[i:i + 3] for text in texts for i in range(len(text) - 2)})
+    assert len(grams.inputFiles()) > 8
+    assert [tuple(r) for r in S.search(spark, scratch, ["RD03"]).collect()] == [("RD03", "cat", 0, "Loot", False, list(range(30, 40)))]
