@@ -3,20 +3,22 @@
 Two generators propose every stretch of text that could be or hold one.  Fixed
 formats are looked for inside the proposals; what they find always counts.
 Boosted trees score the proposals by their form and by the characters before
-them, to recognise writings that miss a format by little.  They learn on a
-bounded sample: what has a fixed format is rewritten as such near misses, and
+them, to recognise writings that miss a format by little.  They learn from all
+documents: what has a fixed format is rewritten as such near misses, and
 proposals without a format are the counterexamples.  Some of these are personal
 data themselves, so those with the form of a near miss are left out.  The score
 that selects is the one that does best on near misses and counterexamples kept
-back from learning, by precision and recall together.
+back from learning, by precision and recall together.  Proposals that look the
+same to the trees are counted first and learned from once, with their number as
+weight.
 
 All of it is made of DataFrame functions: arrays of spans stay in their
 document's row, so texts are never shuffled.
 
 Defined cases: a null text has no personal data.  Spans of one kind don't
 overlap.  Offsets count code points.  Rows are handled one by one, so repeated
-rows and other columns don't matter; a column ``spans`` is replaced.  If the sample has no fixed formats, only
-these are found.  If it has no counterexamples, all proposals count.
+rows and other columns don't matter; a column ``spans`` is replaced.  If no document has a fixed format, nothing
+is found.  If there are no counterexamples, all proposals count.
 """
 
 from __future__ import annotations
@@ -32,7 +34,6 @@ from forkline.llm.tables import unit_hash
 
 KINDS = ("email", "ip", "card", "phone")
 OTHER = "other"
-SAMPLE_DOCS = 5000
 CONTEXT = 12
 BLOCK = 256
 
@@ -171,8 +172,15 @@ def _nested(node, weight: float):
     return split.featureIndex(), float(split.threshold()), _nested(node.leftChild(), weight), _nested(node.rightChild(), weight)
 
 
-def near_misses(proposed: DataFrame) -> DataFrame:
-    """What the trees see of the fixed formats in ``proposed``, each rewritten in all ways that miss its format."""
+def known_values(docs: DataFrame) -> Column:
+    """The fixed formats in each text with the characters before them."""
+    return F.transform(docs["spans"], lambda s: F.struct(
+        s["kind"].alias("kind"), F.substring(docs["text"], s["start"].cast("int") + 1, (s["end"] - s["start"]).cast("int")).alias("value"),
+        F.right(F.substring(docs["text"], F.lit(1), s["start"].cast("int")), F.lit(CONTEXT)).alias("before")))
+
+
+def near_misses(found: DataFrame) -> DataFrame:
+    """What the trees see of fixed formats (see :func:`known_values`), each rewritten in all ways that miss its format."""
     def rewritten(kind: str) -> Column:
         def one(steps: list[tuple[str, str]]) -> Column:
             value = F.col("value")
@@ -182,9 +190,6 @@ def near_misses(proposed: DataFrame) -> DataFrame:
 
         return F.array(*[one(steps) for steps in NEAR_MISSES[kind]])
 
-    found = proposed.select("text", F.explode("spans").alias("s")).select(
-        "s.kind", F.substring(F.col("text"), F.col("s.start").cast("int") + 1, (F.col("s.end") - F.col("s.start")).cast("int")).alias("value"),
-        F.right(F.substring(F.col("text"), F.lit(1), F.col("s.start").cast("int")), F.lit(CONTEXT)).alias("before"))
     ways = F.coalesce(*[F.when(F.col("kind") == kind, rewritten(kind)) for kind in KINDS])
     rows = propose(found.select(F.explode(F.array_distinct(ways)).alias("found"), "before").select(F.concat("before", "found").alias("text")))
     # The proposal that reaches the end of the text is the near miss; others come from what stood before it.
@@ -201,28 +206,33 @@ def best_cut(scores: list[tuple[float, int, int]]) -> float:
     return best[1]
 
 
-def fit(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Trees | None:
-    """Boosted trees from the proposals in about ``sample_docs`` documents, chosen by a hash of their texts."""
-    share = sample_docs / max(docs.count(), 1)
-    proposed = propose(docs.select("text").filter(unit_hash(F.lit(5), F.col("text")) < share)).cache()
-    near = near_misses(proposed).withColumn("label", F.lit(1.0))
-    others = proposed.select(F.explode(candidates(proposed)).alias("c")).select("c.*").filter("not known").withColumn("label", F.lit(0.0))
+def fit(docs: DataFrame) -> Trees | None:
+    """Boosted trees from the proposals in all documents."""
+    def counted(candidates: DataFrame, label: float) -> DataFrame:
+        part = unit_hash(F.lit(6), "start", "end", *FEATURES) < 0.7
+        return candidates.groupBy(*FEATURES, part.alias("learned")).agg(F.count(F.lit(1)).alias("number")).withColumn("label", F.lit(label))
+
+    proposed = propose(docs.select("text"))
+    # Kept without the texts, which are searched only once.
+    seen = proposed.select(known_values(proposed).alias("formats"), F.filter(candidates(proposed), lambda c: ~c["known"]).alias("others")).cache()
+    near = counted(near_misses(seen.select(F.explode("formats").alias("f")).select("f.*")), 1.0).cache()
+    others = counted(seen.select(F.explode("others").alias("c")).select("c.*"), 0.0)
     form = list(FEATURES[:-2])
-    sample = near.union(others.join(near.select(*form).distinct(), form, "left_anti").select(*near.columns))
-    sample = sample.withColumn("part", unit_hash(F.lit(6), "start", "end", *FEATURES)).cache()
-    learned, kept_back = sample.filter("part < 0.7"), sample.filter("part >= 0.7")
+    forms = near.union(others.join(near.select(*form).distinct(), form, "left_anti").select(*near.columns)).cache()
+    learned, kept_back = forms.filter("learned"), forms.filter("not learned")
     labels = {row.label for row in learned.select("label").distinct().collect()}
     if labels == {0.0, 1.0}:
-        boosting = GBTClassifier(featuresCol="features", labelCol="label", maxIter=10, maxDepth=3, seed=1)
+        boosting = GBTClassifier(featuresCol="features", labelCol="label", weightCol="number", maxIter=10, maxDepth=3, seed=1)
         model = boosting.fit(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(learned))
         roots = tuple(_nested(tree._call_java("rootNode"), weight) for tree, weight in zip(model.trees, model.treeWeights))
         scored = kept_back.groupBy(Trees(roots, 0.0).score(F.struct(*FEATURES)).alias("score")).agg(
-            F.sum("label").cast("long"), F.sum(1 - F.col("label")).cast("long"))
+            F.sum(F.col("label") * F.col("number")).cast("long"), F.sum((1 - F.col("label")) * F.col("number")).cast("long"))
         trees = Trees(roots, best_cut([tuple(row) for row in scored.collect()]))
     else:
         trees = Trees((), 0.0) if 1.0 in labels else None
-    sample.unpersist()
-    proposed.unpersist()
+    forms.unpersist()
+    near.unpersist()
+    seen.unpersist()
     return trees
 
 

@@ -165,6 +165,13 @@ def test_personal_data_that_misses_a_format_by_little(docs):
         assert not any(found.get(i) for i, _ in plain)
 
 
+def test_personal_data_is_learned_from_every_document(docs):
+    # Made-up phone numbers; only one of many documents shows the format with a plus sign.
+    table = docs(*((i, f"note {i}") for i in range(20_000)), (20_000, "call +1 (763) 555-9330 today"), (20_001, "call (612) 555-1234 today"))
+    found = pii.find_personal_data(table, pii.fit(table)).filter(F.size("spans") > 0).collect()
+    assert {r.doc_id: [tuple(s) for s in r.spans] for r in found} == {20_000: [("phone", 5, 22)], 20_001: [("other", 5, 19)]}
+
+
 def test_repeated_lines_keep_the_earliest(docs):
     line = "the quick brown fox jumps over the lazy dog"
     table = docs((1, f"{line}\nshort"), (2, f"{line}\nown line"), (3, line.replace("quick", "slow") + "\nshort\n"), (4, line + " again"),
