@@ -2,8 +2,9 @@
 
 No history says where a branch stood, so a fork shows its repository's newest
 commit of the time.  Commits are reduced to the newest per repository and date
-before they are shuffled.  A repository then has one row per period in which its
-newest commit stayed the same.
+before they are shuffled, once, by repository.  What is joined to the forks is
+one row per repository, with its releases and the periods in which its newest
+commit stayed the same.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forkline.operators import build as B
@@ -24,22 +25,25 @@ def _dates(dates: Sequence[dt.datetime]) -> Column:
 def newest_commits(commits: DataFrame, dates: Sequence[dt.datetime]) -> DataFrame:
     """Per repository, its newest ``commit`` and the ``dates`` on which it was that.
     Repositories have no row for dates before their first commit."""
-    asked = _dates(dates)
+    asked, count = _dates(dates), len(set(dates))
     place = F.size(F.filter(asked, lambda date: date < F.col("committed_at")))
-    newest = F.max(F.struct("committed_at", "sha", "message", F.coalesce("author_login", "author_name").alias("author")))
-    moved = commits.where(F.col("committed_at") <= F.array_max(asked)).groupBy("repo_id", place.alias("place")).agg(newest.alias("newest"))
-    order = Window.partitionBy("repo_id").orderBy("place")
-    until = F.coalesce(F.lead("place").over(order), F.size(asked))
-    shown = F.max("newest").over(order)
-    commit = F.struct(F.col("newest.message").alias("message"), F.col("newest.sha").alias("hash"),
-                      F.col("newest.author").alias("author"), F.col("newest.committed_at").alias("date"))
-    return (moved.select("repo_id", "place", until.alias("until"), shown.alias("newest"))
-            .select("repo_id", F.slice(asked, F.col("place") + 1, F.col("until") - F.col("place")).alias("dates"), commit.alias("commit")))
+    commit = F.struct("committed_at", "sha", "message", F.coalesce("author_login", "author_name").alias("author"))
+    placed = commits.where(F.col("committed_at") <= F.array_max(asked)).select("repo_id", place.alias("place"), commit.alias("commit"))
+    # One maximum per place, not one group: grouped by place, the rows would have to be shuffled again by repository.
+    newest = F.array(*[F.max(F.when(F.col("place") == n, F.col("commit"))) for n in range(count)])
+    filled = F.filter(F.sequence(F.lit(0), F.lit(count - 1)), lambda n: F.get("newest", n).isNotNull())
+    moved = placed.groupBy("repo_id").agg(newest.alias("newest")).withColumn("places", filled).select("*", F.posexplode("places").alias("nth", "place"))
+    until = F.coalesce(F.get("places", F.col("nth") + 1), F.lit(count))
+    shown = F.get("newest", F.col("place"))
+    commit = F.struct(shown["message"].alias("message"), shown["sha"].alias("hash"),
+                      shown["author"].alias("author"), shown["committed_at"].alias("date"))
+    return moved.select("repo_id", F.slice(asked, F.col("place") + 1, until - F.col("place")).alias("dates"), commit.alias("commit"))
 
 
 def past_releases(releases: DataFrame) -> DataFrame:
     """Per repository, all its published releases in source order, each with the time it was published."""
-    published = releases.where(F.col("published_at").isNotNull()).dropDuplicates(["repo_id", "source_pos"])
+    # Copies and lists are both found within a repository, so its rows are brought together first.
+    published = releases.where(F.col("published_at").isNotNull()).repartition("repo_id").dropDuplicates(["repo_id", "source_pos"])
     item = F.struct("source_pos", "published_at", F.struct(*B.release_fields()).alias("release"))
     return published.groupBy("repo_id").agg(F.array_sort(F.collect_list(item)).alias("published"))
 
@@ -48,10 +52,12 @@ def past_forks(manifest_repos: DataFrame, repos: DataFrame, commits: DataFrame,
                dates: Sequence[dt.datetime]) -> DataFrame:
     """Every listed fork as it stood at each of ``dates`` (column ``updated``), in snapshot shape."""
     resolved = B.resolve_defaults(manifest_repos, repos).where(F.col("repo_id").isNotNull())
-    history = newest_commits(commits, dates).join(past_releases(releases), "repo_id", "left")
+    periods = newest_commits(commits, dates).groupBy("repo_id").agg(F.collect_list(F.struct("dates", "commit")).alias("periods"))
+    history = periods.join(past_releases(releases), "repo_id", "left")
     # Joined on a struct, so that Spark can split the rows of a popular repository over tasks.
-    history = history.select(F.struct("repo_id").alias("repository"), "dates", "commit", "published")
-    forks = resolved.join(history, F.struct("repo_id") == F.col("repository")).withColumn("updated", F.explode("dates"))
+    history = history.select(F.struct("repo_id").alias("repository"), "periods", "published")
+    forks = (resolved.join(history, F.struct("repo_id") == F.col("repository")).select("*", F.inline("periods"))
+             .withColumn("updated", F.explode("dates")))
     by_then = F.filter("published", lambda r: r["published_at"] <= F.col("updated"))
     shown = F.coalesce(F.transform(by_then, lambda r: r["release"]), F.array())
     return forks.select("updated", *B.REPO_KEY, "author", F.col("owner").alias("location"), "name", "commit", shown.alias("releases"))

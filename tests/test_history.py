@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 
 from forkline import schemas
 from forkline.operators import backfill, changelog
@@ -41,6 +42,29 @@ def test_a_late_commit_with_an_old_date_does_not_replace_the_newest(spark):
     assert shown == {(2, 4): "b", (6, 8): "c"}
 
 
+def test_past_forks_shuffle_commits_and_releases_by_repository_only(spark):
+    tables = [spark.createDataFrame([], schemas.TABLES[name]) for name in ("manifest_repos", "repos", "commits", "releases")]
+    plan = backfill.past_forks(*tables, [at(1), at(3)])._jdf.queryExecution().executedPlan().toString()
+    shuffled = re.findall(r"Exchange hashpartitioning\(([^)]*), \d+\)", plan)
+    assert sorted(re.sub(r"#\d+L?", "", keys) for keys in shuffled if "repo_id" in keys) == ["repo_id", "repo_id"]
+
+
+def test_past_forks_of_odd_rows(spark):
+    upstream = [
+        spark.createDataFrame([(1, "ann", "tool", "main"), (2, "bob", "bare", "main")], schemas.REPOS),
+        spark.createDataFrame([commit(1, "a", at(2)), commit(1, "a", at(2)), commit(1, "b", at(4), None, None), commit(1, "c", None),
+                               commit(None, "d", at(1)), commit(2, "e", at(3))], schemas.TABLES["commits"]),
+        spark.createDataFrame([release(1, 1, "v1", at(1)), release(1, 1, "v1", at(1)), release(1, None, "v0", at(3)), release(1, 0, "v2", at(5)),
+                               release(None, 0, "lost", at(1))], schemas.TABLES["releases"])]
+    repos = [("c", 0, 0, "Ann", "Tool", None, None), ("d", 0, 0, "ann", "tool", None, None), ("c", 1, 0, "bob", "bare", None, None),
+             ("c", 2, 0, None, "tool", None, None)]
+    found = backfill.past_forks(spark.createDataFrame(repos, schemas.TABLES["manifest_repos"]), *upstream, [at(1), at(2), at(3), at(5), at(3)])
+    shown = [(r.catalog_id, r.name.lower(), r.updated.day, r.commit.hash, r.commit.message, [x.id for x in r.releases]) for r in found.collect()]
+    tool = [(2, "a", "change", ["v1"]), (3, "a", "change", ["v0", "v1"]), (5, "b", None, ["v0", "v2", "v1"])]
+    assert sorted(shown) == ([("c", "bare", 3, "e", "change", []), ("c", "bare", 5, "e", "change", [])]
+                             + [("c", "tool", *row) for row in tool] + [("d", "tool", *row) for row in tool])
+
+
 def test_past_snapshots_keep_plugins_without_forks_and_survive_a_rerun(spark, scratch, tmp_path):
     def table(name, rows):
         spark.createDataFrame(rows, schemas.TABLES[name]).write.parquet(f"{tmp_path}/{name}.parquet")
