@@ -1,9 +1,9 @@
 """Hashes of words and word sequences over whole texts, and filters for such hashes.
 
 Words are hashed from the bytes of many texts at once, without taking the texts
-apart.  A filter holds one bit for each remainder of the hashes it was made
-from.  It never misses one of them, so what doesn't pass can be left out before
-rows leave a task; what does pass is checked later by a join or a count.
+apart.  A Bloom filter marks a few bits for each of the hashes it was made from.
+It never misses one of them, so what doesn't pass can be left out before rows
+leave a task; what does pass is checked later by a join or a count.
 """
 
 from __future__ import annotations
@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 BLOCK_BYTES = 1 << 20
 #: Filters have 16 bits per hash, within these bounds (16 KB and 32 MB).
 LEAST_BITS, MOST_BITS = 17, 28
+#: Bits that a filter marks for each hash.
+MARKS = 4
+#: Filters look at this many of the last bits of a hash.  The upper half of them is the step from one mark to the next.
+HASH_BITS = 40
 
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
@@ -68,8 +72,15 @@ class HashFilter:
         self.bits, self.last = bits, np.uint64(8 * len(bits) - 1)
 
     def passing(self, hashes: np.ndarray) -> np.ndarray:
-        places = hashes & self.last
-        return (self.bits[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+        passed = np.arange(len(hashes))
+        for mark in range(MARKS):
+            left = hashes[passed]
+            step = (left >> np.uint64(HASH_BITS // 2)) & np.uint64((1 << HASH_BITS // 2) - 1)
+            places = (left + np.uint64(mark) * step) & self.last
+            passed = passed[(self.bits[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1).astype(bool)]
+        found = np.zeros(len(hashes), bool)
+        found[passed] = True
+        return found
 
 
 def filter_of(hashes: DataFrame) -> HashFilter:
@@ -79,8 +90,10 @@ def filter_of(hashes: DataFrame) -> HashFilter:
     """
     column, count = F.col(hashes.columns[0]), hashes.count()
     size = 1 << min(max((16 * count).bit_length(), LEAST_BITS), MOST_BITS)
-    place = column.bitwiseAND(F.lit(size - 1)) + 1
-    parts = hashes.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
+    step = F.shiftright(column, HASH_BITS // 2).bitwiseAND(F.lit((1 << HASH_BITS // 2) - 1))
+    places = F.array(*[(column.bitwiseAND(F.lit(size - 1)) + step * mark).bitwiseAND(F.lit(size - 1)) + 1 for mark in range(MARKS)])
+    place = F.col("place")
+    parts = hashes.select(F.explode(places).alias("place")).groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     bits = np.zeros(size // 8, np.uint8)
     for part in parts.collect():

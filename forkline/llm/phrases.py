@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forkline.llm.hashes import HashFilter, filter_of, mixed, sequence_hashes, words_of
+from forkline.llm.hashes import HASH_BITS, HashFilter, filter_of, mixed, sequence_hashes, words_of
 from forkline.llm.words import groups
 from forkline.session import job_folder, materialize
 
@@ -130,13 +130,18 @@ def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[_Sequences]:
 
 
 def frequent_sequences(chunks: DataFrame, least: int) -> list[HashFilter]:
-    """For each length, a filter of the word sequences that are there ``least`` times or more."""
+    """For each length but the last, a filter of the word sequences that are there ``least`` times or more.
+
+    The longest sequences are few once both of their parts have to pass, so they are only counted by their words.
+    """
     filters: list[HashFilter] = []
-    for _ in range(MOST_WORDS):
+    for _ in range(MOST_WORDS - 1):
         def count(batches: Iterator[pa.RecordBatch], known=tuple(filters)) -> Iterator[pa.RecordBatch]:
             for sequences in _sequences(batches):
                 *_, (_, places, hashes) = sequences.frequent(known)
                 found, _, times = sequences.summed(places, hashes)
+                # Only the bits that filters look at are shuffled.
+                found &= np.uint64((1 << HASH_BITS) - 1)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], ["hash", "times"])
 
         counted = chunks.mapInArrow(count, "hash long, times long").groupBy("hash").agg(F.sum("times").alias("times"))

@@ -6,10 +6,11 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from forkline.llm import decontamination, merkle, phrases, queries
+from forkline.llm import decontamination, hashes, merkle, phrases, queries
 
 ODD_TEXTS = [None, "", " \n\t ", "one", "w " * 30_000, "one", "É é ß 12 x-y", "\x1c a\x00b"]
 
@@ -77,6 +78,16 @@ def test_phrases_are_those_that_brute_force_counts(spark):
     assert phrases.mine(docs.limit(0)).count() == 0
 
 
+def test_filters_pass_all_their_hashes_and_hardly_any_other(spark):
+    some = hashes.mixed(np.arange(60_000, dtype=np.uint64))
+    known, others = some[:10_000], some[10_000:]
+    kept = hashes.filter_of(spark.createDataFrame([(int(h),) for h in known.view(np.int64)], "hash long"))
+    assert kept.passing(known).all() and kept.passing(others).mean() < 0.005
+    short = known & np.uint64((1 << hashes.HASH_BITS) - 1)
+    assert kept.passing(short).all() and not kept.passing(known[:0]).size
+    assert not hashes.filter_of(spark.createDataFrame([], "hash long")).passing(others).any()
+
+
 def test_equal_passages_share_their_chunks(spark):
     random.seed(1)
     passage = " ".join(f"w{random.randint(0, 500)}" for _ in range(3000))
