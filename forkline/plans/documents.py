compare_snapshots: pick the compared documents once, by their keys

Symptom: Comparing snapshot documents shuffled about nine times what it read.
Evidence: At 0.05 GB the job wrote 445 MB of shuffle data. 405 MB of it were whole parsed documents: the newest fetch of each snapshot was picked again for each of four uses of plugins and forks, and for all snapshots, although only two per catalog are compared. Spark could not tell that the tables of pairs are small, because it guesses a checkpoint's size from its plan.
Fix: The keys of the compared documents are found first and stored as a file, so that Spark knows their real size. The documents are then picked by these keys once and stored. Nothing is forced: keys beyond Spark's broadcast threshold lead to an ordinary shuffle join.
Effect: at 1 GB of input CPU 901 -> 703 s, shuffle 4.48 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 106 -> 69 MB; at 6 GB of input CPU 2552 -> 2214 s, shuffle 26.91 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 2.89 -> 2.89 GB, longest task 43 -> 43 s, peak JVM execution memory of a task 202 -> 176 MB; with hot keys, at 1 GB of input CPU 901 -> 1000 s, shuffle 4.48 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 23 -> 31 s, peak JVM execution memory of a task 106 -> 69 MB.

@@ -15,7 +15,7 @@ from forkline.operators import diff as D
 from forkline.operators import digest as G
 from forkline.operators.snapshots import gate_named_pairs, latest_pairs, pairs_apart
 from forkline.plans import AS_OF, MAX_AGE
-from forkline.session import job_folder, materialize
+from forkline.session import job_folder, materialize, store_keys
 from forkline.sources import documents as S
 from forkline.sources import writers as W
 from forkline.sources.tables import Tables
@@ -92,10 +92,14 @@ def compare_snapshots(spark: SparkSession, root: str, pairs: Sequence[tuple[str,
     ``<new>..<old>`` as their snapshot id.
     """
     folder = out or job_folder(spark, "compare_snapshots")
-    snapshots, plugins, forks = S.snapshot_tables(S.newest_documents(Tables(spark, root).catalog_docs))
+    fetches = S.usable_fetches(Tables(spark, root).catalog_docs)
+    snapshots = materialize(S.snapshot_tables(S.newest_documents(fetches))[0])
     chosen = (pairs_apart(snapshots, 2) if pairs is None
               else spark.createDataFrame(list(pairs), "snapshot_id string, old_snapshot_id string"))
-    gated = materialize(gate_named_pairs(chosen, snapshots))
+    gated = store_keys(gate_named_pairs(chosen, snapshots))
+    # Stored, so that the documents are picked once and not for every use of their plugins and forks.
+    sides = gated.where("passes").select(F.explode(F.array("snapshot_id", "old_snapshot_id")).alias("snapshot_id"))
+    _, plugins, forks = S.snapshot_tables(materialize(S.newest_documents(fetches, sides)))
     accepted = D.accept_pairs(gated, forks)
     rejected = gated.join(accepted, ["snapshot_id", "old_snapshot_id"], "left_anti")
     (rejected.select("snapshot_id", "old_snapshot_id", F.coalesce("reason", F.lit("repeated fork key")).alias("reason"))

@@ -96,3 +96,15 @@ def materialize(df):
     a lost executor does not recompute it."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store_keys(df):
+    """Store a table of keys as a file, so that Spark knows its real size.
+
+    Spark guesses a checkpoint's size from the plan behind it, which after a
+    few joins is far too large.  With the real size it only shuffles the other
+    side of a join if the keys exceed its broadcast threshold.
+    """
+    path = job_folder(df.sparkSession, "keys")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -9,6 +9,7 @@ from builders import at, commit, fork, frames, header, release
 from forkline import schemas
 from forkline.operators import views as V
 from forkline.plans import documents
+from forkline.sources import documents as S
 from forkline.sources import writers as W
 
 
@@ -44,6 +45,47 @@ def test_named_snapshots_are_compared_directly(spark, scratch):
     assert sent == {"s3..s1": 3, "s3..s2": 4}
 
 
+def test_wanted_documents_are_picked_without_shuffling_documents(spark):
+    fetches = [
+        (1, "cat", "s1", at(20), body(21, [("ann", "a")])),
+        (2, "cat", "s1", at(21), body(21, [("ann", "older")])),
+        (3, "cat", "s2", at(13), body(14, [("ann", "b")])),
+        (4, "cat", "s2", at(12), None),
+        (5, "cat", "s3", at(6), body(7, [("ann", "c")])),
+        (5, "cat", "s3", at(6), body(7, [("ann", "c")])),  # the same fetch landed twice
+        (6, "cat", "s4", at(328500), body(7, [("ann", "d")])),  # fetched by a clock that was far off
+        (7, "cat", "s5", at(5), body(7, [("ann", "e")])),
+    ]
+    usable = S.usable_fetches(spark.createDataFrame(fetches, schemas.CATALOG_DOCS))
+
+    def pick(*ids):
+        return S.newest_documents(usable, spark.createDataFrame([(i,) for i in ids], "snapshot_id string"))
+
+    picked = pick("s1", "s2", "s3", "s4", "gone", None)
+    forks = S.snapshot_tables(picked)[2].select("snapshot_id", "commit.hash").collect()
+    assert sorted(map(tuple, forks)) == [("s1", "a"), ("s2", "b"), ("s3", "c"), ("s3", "c"), ("s4", "d")]
+    assert pick("gone").count() == 0
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_comparison_shuffles_no_whole_documents(spark, scratch, monkeypatch):
+    fetches = [(n, "cat", f"s{n}", at(20 - n), body(20 - n, [("ann", f"c{n}")])) for n in range(4)]
+    spark.createDataFrame(fetches, schemas.CATALOG_DOCS).write.parquet(f"{scratch}/catalog_docs.parquet")
+    plans = []
+    diff_pairs = documents.D.diff_pairs
+
+    def compared(pairs, forks, *rest):
+        plans.append(forks._jdf.queryExecution().executedPlan().toString())
+        return diff_pairs(pairs, forks, *rest)
+
+    monkeypatch.setattr(documents.D, "diff_pairs", compared)
+    rows = documents.compare_snapshots(spark, scratch, out=f"{scratch}/out").collect()
+    assert [(r.snapshot_id, r.old_snapshot_id, r.commit_hash) for r in rows] == [("s3", "s1", "c3")]
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+    assert documents.compare_snapshots(spark, scratch, [("gone", "s1")], f"{scratch}/none").count() == 0
+
+
 def test_fork_list_is_filtered_and_sorted(spark):
     releases = [release("r1", at(3), "b"), release("r2", None, "A"), release("r3", at(1), "a"), ("r4", None, [], None, at(3))]
     forks = [fork("s2", 0, 0, "bob", "Tool", releases=releases), fork("s2", 0, 1, "Ann", "tool"),
